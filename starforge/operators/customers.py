@@ -52,14 +52,16 @@ def flatten_reports(records: DataFrame, keep: list[str] | None = None) -> DataFr
     return records.select(*keep, "security_code", *flatten_person(F.col("person")))
 
 
-def latest_reports(flat: DataFrame) -> DataFrame:
+def latest_reports(flat: DataFrame, with_order: bool = False) -> DataFrame:
     """One row per non-NULL security code: the attributes of its most recently consulted report.
 
     ``flat`` needs the customer fields, ``consulted_at`` (text) and
     ``received_at``. Unreadable consultation times rank below readable ones;
     ties go to the later arrival, then to the smallest attributes (NULLs
     first, code-point order). Adds ``consulted_at`` (timestamp of the chosen
-    report, NULL if unreadable) and ``reports`` (rows with that code).
+    report, NULL if unreadable) and ``reports`` (rows with that code); with
+    ``with_order``, also ``report_order``, a struct that sorts better reports
+    first, so choices from separate batches can be compared.
     """
     consulted = parse_consulted_at(F.col("consulted_at"))
     attrs = [c for c in CUSTOMER_FIELDS if c != "security_code"]
@@ -82,6 +84,7 @@ def latest_reports(flat: DataFrame) -> DataFrame:
         F.col("best.id_number").alias("id_number"),
         F.col("best.age").alias("age"),
         "reports",
+        *([F.col("best").alias("report_order")] if with_order else []),
     )
 
 

@@ -20,8 +20,9 @@ SALES_HEADER = [
     ("QUANTITY", "quantity"),
 ]
 
-# One field per match: a double-quoted field (with "" inside) or a run without commas.
-_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One field per match, each led by a comma (one is put in front of the line, so
+# no match is ever empty): a double-quoted field (with "" inside) or a run without commas.
+_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 
 
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -52,7 +53,7 @@ def clean_line(line: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """Array of field texts: quotes removed, ``""`` read as ``"``, empty fields NULL."""
-    return F.transform(F.regexp_extract_all(line, F.lit(_FIELD), 1), unquote_field)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1), unquote_field)
 
 
 def unquote_field(f: Column) -> Column:
@@ -65,13 +66,13 @@ def unquote_field(f: Column) -> Column:
 def _headers(lines: DataFrame) -> DataFrame:
     """One row per file: the cleaned header text and the position of each sales column (1-based, NULL if absent)."""
     head = lines.where(F.col("line_no") == 1).select("source_file", F.col("clean").alias("header"))
-    names = F.transform(F.regexp_extract_all(F.col("header"), F.lit(_FIELD), 1), lambda f: F.upper(unquote_field(f)))
+    names = F.transform(split_fields(F.col("header")), F.upper)
     cols = [F.array_position(names, F.lit(h)).alias(f"pos_{c}") for h, c in SALES_HEADER]
     positioned = head.select("source_file", "header", *cols)
     return positioned.select(
         "source_file",
         "header",
-        *[F.when(F.col(f"pos_{c}") > 0, F.col(f"pos_{c}")).alias(f"pos_{c}") for _, c in SALES_HEADER],
+        *[F.when(F.col(f"pos_{c}") > 0, F.col(f"pos_{c}").cast("int")).alias(f"pos_{c}") for _, c in SALES_HEADER],
     )
 
 

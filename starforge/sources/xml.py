@@ -190,16 +190,31 @@ def scan_records(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
 
 
+def _strict(value: Column, raw: Column, field: str) -> Column:
+    """``value``, or a job failure naming ``field`` when ``raw`` is set but could not be read."""
+    bad = raw.isNotNull() & (raw != "") & value.isNull()
+    message = F.concat(
+        F.lit(f"unreadable {field} in "), F.col("source_file"), F.lit(" record "), F.col("record_no").cast("string"),
+        F.lit(": "), raw,
+    )
+    return F.when(bad, F.raise_error(message)).otherwise(value)
+
+
 def ingest_customers(spark: SparkSession, paths: str | list[str], strict: bool = False) -> tuple[DataFrame, DataFrame]:
     """Read XML files into flat customer rows, and the malformed records set aside.
 
     Returns ``(customers, quarantine)``; the quarantine holds ``source_file,
     record_no, xml`` of every record that is not well formed. With ``strict``
-    a malformed record fails the job instead.
+    the job fails instead: on the first malformed record, or on the first ID
+    number or age that cannot be read, naming the field.
     """
     parsed = parse_reports(read_record_texts(spark, paths), out="r", strict=strict)
-    customers = parsed.where(F.col("r").isNotNull()).select(
-        "source_file", "record_no", *customer_fields(F.col("r"))
-    )
-    quarantine = parsed.where(F.col("r").isNull()).select("source_file", "record_no", "xml")
+    r = F.col("r")
+    fields = customer_fields(r)
+    if strict:
+        ident, age = first_identification(r), first_age(r)
+        fields[6] = _strict(fields[6], attribute_or_empty(ident, "numero"), "numero").alias("id_number")
+        fields[7] = _strict(fields[7], element_text(age), "Edad").alias("age")
+    customers = parsed.where(r.isNotNull()).select("source_file", "record_no", *fields)
+    quarantine = parsed.where(r.isNull()).select("source_file", "record_no", "xml")
     return customers, quarantine
