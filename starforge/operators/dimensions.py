@@ -121,7 +121,10 @@ def merge_dimension(
     nk, key = spec.natural_key, spec.key
     src = source_members(batch, spec).select(nk, *spec.attributes).withColumn("__in_batch", F.lit(True))
     if stored is None:
-        stored = placeholder_members(spark, spec, load_ts).limit(0)
+        # Nothing stored: every member is new and numbering starts at 1.
+        numbered = number_in_order(src.drop("__in_batch"), nk, out=key, start=0, partitions=partitions)
+        fresh_dim = numbered.withColumn("loaded_at", ts_literal(load_ts)).select(*spec.columns)
+        return with_placeholders(fresh_dim, spec, load_ts)
     kept = dedupe_stored(stored, spec)
 
     joined = kept.alias("s").join(src.alias("b"), nk, "full_outer")

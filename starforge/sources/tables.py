@@ -59,21 +59,28 @@ class TableStore:
         self.spark = spark
         self.root = root
         self.log_path = os.path.join(root, "_commits")
+        self._log: list[dict] | None = None
 
     # -- commit log -------------------------------------------------------
     def commits(self) -> list[dict]:
-        try:
-            rows = self.spark.read.schema(
-                "table string, kind string, path string, batch string, seq bigint"
-            ).json(self.log_path).collect()
-        except AnalysisException:
-            return []
-        return sorted((r.asDict() for r in rows), key=lambda r: r["seq"])
+        """The commit log, read once per store object (one writer is assumed) and kept current by its own commits."""
+        if self._log is None:
+            try:
+                rows = self.spark.read.schema(
+                    "table string, kind string, path string, batch string, seq bigint"
+                ).json(self.log_path).collect()
+            except AnalysisException:
+                rows = []
+            self._log = sorted((r.asDict() for r in rows), key=lambda r: r["seq"])
+        return self._log
 
     def _commit(self, table: str, kind: str, path: str, batch: str | None) -> None:
-        row = [(table, kind, path, batch, time.time_ns() // 1000)]
-        entry = self.spark.createDataFrame(row, "table string, kind string, path string, batch string, seq bigint")
-        entry.coalesce(1).write.mode("append").json(self.log_path)
+        entry = {"table": table, "kind": kind, "path": path, "batch": batch, "seq": time.time_ns() // 1000}
+        log = self.commits()
+        row = [(entry["table"], entry["kind"], entry["path"], entry["batch"], entry["seq"])]
+        frame = self.spark.createDataFrame(row, "table string, kind string, path string, batch string, seq bigint")
+        frame.coalesce(1).write.mode("append").json(self.log_path)
+        log.append(entry)
 
     def _fresh(self, table: str) -> str:
         return os.path.join(self.root, table, f"v-{time.time_ns()}-{uuid.uuid4().hex[:8]}")

@@ -79,8 +79,23 @@ def parse_reports(df: DataFrame, xml_col: str = "xml", out: str = "report", stri
     return df.withColumn(out, F.when(parsed[CORRUPT].isNull(), parsed))
 
 
-def well_formed(report: Column) -> Column:
-    return report.isNotNull()
+def well_formed_reports(df: DataFrame, xml_col: str = "xml", out: str = "report", strict: bool = False) -> DataFrame:
+    """Only the rows whose record is well formed, with ``out`` the parsed record.
+
+    Rows are kept by exploding a zero- or one-element array rather than by a
+    filter on the parsed value: a filter would be pushed below earlier
+    projections and joins and parse every record a second time.
+    """
+    parsed = F.from_xml(F.col(xml_col), REPORT_SCHEMA, _options(strict))
+    kept = F.filter(F.array(parsed), lambda p: p[CORRUPT].isNull())
+    return df.select("*", F.explode(kept).alias(out))
+
+
+def malformed_reports(df: DataFrame, xml_col: str = "xml") -> DataFrame:
+    """Only the rows whose record is not well formed."""
+    corrupt = F.from_xml(F.col(xml_col), REPORT_SCHEMA, _options(False))[CORRUPT]
+    flagged = F.filter(F.array(corrupt), lambda c: c.isNotNull())
+    return df.select("*", F.explode(flagged).alias("__corrupt")).drop("__corrupt")
 
 
 def first_person(report: Column) -> Column:
@@ -184,10 +199,8 @@ def read_record_texts(spark: SparkSession, paths: str | list[str], row_tag: str
 
 def scan_records(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """One row per well-formed record with the record's own attributes (absent ones NULL)."""
-    parsed = parse_reports(read_record_texts(spark, paths), out="r")
-    return parsed.where(F.col("r").isNotNull()).select(
-        "source_file", "record_no", *record_attributes(F.col("r"))
-    )
+    parsed = well_formed_reports(read_record_texts(spark, paths), out="r")
+    return parsed.select("source_file", "record_no", *record_attributes(F.col("r")))
 
 
 def _strict(value: Column, raw: Column, field: str) -> Column:
@@ -208,13 +221,13 @@ def ingest_customers(spark: SparkSession, paths: str | list[str], strict: bool =
     the job fails instead: on the first malformed record, or on the first ID
     number or age that cannot be read, naming the field.
     """
-    parsed = parse_reports(read_record_texts(spark, paths), out="r", strict=strict)
+    texts = read_record_texts(spark, paths)
     r = F.col("r")
     fields = customer_fields(r)
     if strict:
         ident, age = first_identification(r), first_age(r)
         fields[6] = _strict(fields[6], attribute_or_empty(ident, "numero"), "numero").alias("id_number")
         fields[7] = _strict(fields[7], element_text(age), "Edad").alias("age")
-    customers = parsed.where(r.isNotNull()).select("source_file", "record_no", *fields)
-    quarantine = parsed.where(r.isNull()).select("source_file", "record_no", "xml")
+    customers = well_formed_reports(texts, out="r", strict=strict).select("source_file", "record_no", *fields)
+    quarantine = malformed_reports(texts).select("source_file", "record_no", "xml")
     return customers, quarantine
