@@ -259,3 +259,26 @@ def customer_attribute_changes(spark: SparkSession, folder: str) -> DataFrame:
     ]
     out = joined.select("security_code", F.col("s.customer_id").alias("customer_id"), F.inline(F.array(*rows)))
     return out.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+
+
+def sales_reject_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sales file, how many rows a fact load keeps with a placeholder key or an untyped measure.
+
+    A row is never dropped by the load; this report lists, per file, rows
+    without buyer ID or product, and rows whose quantity, unit price or line
+    total could not be typed, so bad deliveries can be sent back.
+    """
+    sales = table(spark, folder, "sales_rows")
+    bad_qty = F.col("quantity").isNotNull() & parse_quantity("quantity").isNull()
+    bad_price = F.col("unit_price").isNotNull() & parse_unit_price("unit_price").isNull()
+    no_total = line_total_of("unit_price", "quantity").isNull()
+    return sales.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col("id_number").isNull(), 1)).alias("missing_buyer"),
+        F.count(F.when(F.col("product_name").isNull(), 1)).alias("missing_product"),
+        F.count(F.when(F.col("quantity").isNull(), 1)).alias("missing_quantity"),
+        F.count(F.when(bad_qty, 1)).alias("unreadable_quantity"),
+        F.count(F.when(F.col("unit_price").isNull(), 1)).alias("missing_price"),
+        F.count(F.when(bad_price, 1)).alias("unreadable_price"),
+        F.count(F.when(no_total, 1)).alias("no_line_total"),
+    )

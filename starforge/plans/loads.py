@@ -275,3 +275,10 @@ def parquet_sink(spark: SparkSession, folder: str, out_dir: str | None = None, f
 
 def placeholder_keys() -> list[int]:
     return [k for k, _ in PLACEHOLDERS]
+
+
+def catalog_table_scan(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Declare the stored fact as catalog table ``fact_sales`` over its written folder and read it by name."""
+    store = _store(spark, store_root, "catalog-scan")
+    store.replace("fact_sales", table(spark, folder, "stored_sales"))
+    return store.register("fact_sales")

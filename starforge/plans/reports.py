@@ -180,3 +180,32 @@ def customer_age_band_sales(spark: SparkSession, folder: str) -> DataFrame:
         F.count_distinct("customer_id").alias("buyers"),
         F.sum("t").cast(SUM_MONEY).alias("line_total"),
     )
+
+
+CUSTOMER_PRODUCT_SALES_SPARK_SQL = """
+SELECT p.product_name, c.id_number, c.city, c.state, c.age,
+       concat(c.given_name, ' ', c.first_surname, ' ', c.second_surname) AS full_name,
+       CAST(sum(f.quantity) AS DECIMAL(20,2)) AS quantity,
+       CAST(sum(f.unit_price) AS DECIMAL(26,6)) AS unit_price,
+       CAST(sum(f.line_total) AS DECIMAL(26,6)) AS line_total
+FROM fact_sales f
+JOIN dim_customer c ON f.customer_id = c.customer_id
+JOIN dim_product p ON f.product_id = p.product_id
+GROUP BY p.product_name, c.id_number, c.city, c.state, c.age, c.given_name, c.first_surname, c.second_surname
+"""
+
+
+def register_views(spark: SparkSession, folder: str) -> None:
+    """Name the stored tables as temporary views, under the star schema's table names, for SQL users."""
+    for stored, view in [("stored_customers", "dim_customer"), ("stored_products", "dim_product"), ("stored_sales", "fact_sales")]:
+        table(spark, folder, stored).createOrReplaceTempView(view)
+
+
+def sql_over_views(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer and product sales report written in Spark SQL over temporary views.
+
+    Catalyst plans it like the DataFrame version: pruned scans, partial
+    aggregation, joins chosen by size.
+    """
+    register_views(spark, folder)
+    return spark.sql(CUSTOMER_PRODUCT_SALES_SPARK_SQL)

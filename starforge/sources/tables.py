@@ -46,6 +46,9 @@ def register_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     the written data, so the declaration always matches what is stored.
     """
     columns = schema_ddl(spark.read.parquet(path))
+    # Qualified, so a temporary view of the same name never stands in for the table.
+    if "." not in name:
+        name = f"{spark.catalog.currentCatalog()}.{spark.catalog.currentDatabase()}.{name}"
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"CREATE TABLE {name} ({columns}) USING PARQUET LOCATION '{path}'")
     spark.catalog.refreshTable(name)
