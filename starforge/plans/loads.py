@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from starforge.operators.customers import batch_customers
 from starforge.operators.dimensions import (
     CUSTOMER,
-    PLACEHOLDERS,
     PRODUCT,
     dedupe_stored,
     merge_dimension,
@@ -27,7 +26,7 @@ from starforge.operators.facts import FACT_COLUMNS, build_sales_fact, resolve_ke
 from starforge.operators.keys import max_positive_key, number_in_order, running_total
 from starforge.plans.common import batch_load_ts, table
 from starforge.session import new_run_dir
-from starforge.sources.tables import TableStore, batch_id, register_table, schema_ddl, table_path, write_parquet
+from starforge.sources.tables import TableStore, batch_id, schema_ddl, table_path, write_parquet
 
 
 # -- building blocks ---------------------------------------------------------
@@ -142,8 +141,8 @@ def sales_fact_load(
     return store.read("fact_sales")
 
 
-def build_star(records: DataFrame, sales: DataFrame, load_ts: Column, keep: list[str] | None = None):
-    """Both dimensions and the fact of a refresh, from one batch of reports and sales."""
+def build_star(records: DataFrame, sales: DataFrame, load_ts: Column) -> tuple[DataFrame, DataFrame]:
+    """Both dimensions of a refresh, built from one batch of reports and sales alone."""
     customers = rebuild_dimension(batch_customers(records), CUSTOMER, load_ts)
     products = rebuild_dimension(sold_products(sales), PRODUCT, load_ts)
     return customers, products
@@ -273,10 +272,6 @@ def parquet_sink(spark: SparkSession, folder: str, out_dir: str | None = None, f
     return spark.read.parquet(path)
 
 
-def placeholder_keys() -> list[int]:
-    return [k for k, _ in PLACEHOLDERS]
-
-
 def catalog_table_scan(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """Declare the stored fact as catalog table ``fact_sales`` over its written folder and read it by name."""
     store = _store(spark, store_root, "catalog-scan")
