@@ -2,15 +2,17 @@
 
 Files are read with Spark's splittable text reader (``\\n`` only, so a stray CR
 inside a line never splits it). Each line keeps its physical line number,
-rebuilt from the file split it came from. Fields are split with one regular
+rebuilt from the file split it came from without shuffling the lines. Fields are split with one regular
 expression that honours double quotes, all in the JVM.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.sources.positions import with_file_positions
+
 # Header names of the sales files, in the order of the output columns.
 SALES_HEADER = [
     ("ID_NUMBER", "id_number"),
@@ -37,13 +39,8 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
             F.col("value").alias("line"),
         )
     )
-    blocks = raw.groupBy("source_file", "block").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("source_file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.select("source_file", "block", F.coalesce(F.sum("n").over(w), F.lit(0)).alias("offset"))
-    in_block = F.row_number().over(Window.partitionBy("source_file", "block").orderBy("seq"))
-    return raw.withColumn("k", in_block).join(offsets, ["source_file", "block"]).select(
-        "source_file", (F.col("offset") + F.col("k")).cast("int").alias("line_no"), "line"
-    )
+    positioned = with_file_positions(raw)
+    return positioned.select("source_file", (F.col("position") + 1).cast("int").alias("line_no"), "line")
 
 
 def clean_line(line: Column) -> Column:

@@ -7,16 +7,18 @@ is parsed exactly once in the JVM.
 
 Files are split into records by Spark's splittable text reader, using the
 record's start tag as the line separator; the record's position in its file is
-rebuilt from the file split it came from, so big files are read in parallel.
+rebuilt from the file split it came from (see :mod:`starforge.sources.positions`),
+so big files are read in parallel and their contents are never shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starforge.functions.columns import normalize_id, parse_integer
+from starforge.sources.positions import with_file_positions
 
 CORRUPT = "_corrupt_record"
 
@@ -153,23 +155,6 @@ def customer_fields(report: Column) -> list[Column]:
     ]
 
 
-def _ordered_chunks(raw: DataFrame) -> DataFrame:
-    """Number the chunks of each file from 0 in file order, without one task per file.
-
-    Chunks of one file split keep their read order (``monotonically_increasing_id``
-    grows within a task); splits are ordered by their start offset.
-    """
-    blocks = raw.groupBy("source_file", "block").agg(F.count(F.lit(1)).alias("chunks"))
-    w = Window.partitionBy("source_file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.select("source_file", "block", F.coalesce(F.sum("chunks").over(w), F.lit(0)).alias("offset"))
-    in_block = F.row_number().over(Window.partitionBy("source_file", "block").orderBy("seq")) - 1
-    return (
-        raw.withColumn("pos_in_block", in_block)
-        .join(offsets, ["source_file", "block"])
-        .select("source_file", (F.col("offset") + F.col("pos_in_block")).alias("position"), "value")
-    )
-
-
 def read_record_texts(spark: SparkSession, paths: str | list[str], row_tag: str = "Informe") -> DataFrame:
     """Split XML files into one text per ``row_tag`` record: ``source_file, record_no, xml``.
 
@@ -186,7 +171,7 @@ def read_record_texts(spark: SparkSession, paths: str | list[str], row_tag: str
             "value",
         )
     )
-    chunks = _ordered_chunks(raw).where(F.col("position") > 0)
+    chunks = with_file_positions(raw).where(F.col("position") > 0)
     # The last record of a file also carries the root's closing tag.
     body = F.regexp_replace(F.col("value"), rf"\s*</(?!{row_tag}>)[^<>]*>\s*$", "")
     body = F.regexp_replace(body, r"\s+$", "")

@@ -94,3 +94,25 @@ def test_csv_header_missing_column_fails(spark, scratch_dir):
     write(os.path.join(scratch_dir, "bad.csv"), "ID_NUMBER,PRODUCT,UNIT_PRICE,QUANTITY\n1,a,2,3\n")
     with pytest.raises(ValueError, match="BUYER_NAME"):
         ingest_sales_lines(read_lines(spark, scratch_dir))
+
+
+def test_positions_survive_many_file_splits(spark, scratch_dir):
+    # Invented files large enough to be cut into many splits by a tiny split size.
+    for f in range(3):
+        write(os.path.join(scratch_dir, f"f{f}.csv"), "ID_NUMBER,BUYER_NAME,PRODUCT,UNIT_PRICE,QUANTITY\n" +
+              "".join(f"{f}{i},name {i},prod {i % 7},{i},1\n" for i in range(3000)))
+    xml_dir = os.path.join(scratch_dir, "xml")
+    os.makedirs(xml_dir)
+    write(os.path.join(xml_dir, "r.xml"), "<Cliente>\n" + "\n".join(f'<Informe codSeguridad="{i}"/>' for i in range(2000)) + "\n</Cliente>\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        lines_df = read_lines(spark, [os.path.join(scratch_dir, f"f{f}.csv") for f in range(3)])
+        assert lines_df.rdd.getNumPartitions() > 10
+        got = {(r["source_file"], r["line_no"]): r["line"] for r in lines_df.collect()}
+        assert len(got) == 3 * 3001
+        assert all(got[(f"f{f}.csv", i + 2)].startswith(f"{f}{i},") for f in range(3) for i in range(3000))
+        records = {r["record_no"]: r["security_code"] for r in scan_records(spark, xml_dir).collect()}
+        assert records == {i + 1: str(i) for i in range(2000)}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
