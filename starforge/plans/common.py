@@ -23,11 +23,11 @@ def batch_load_ts(*frames: DataFrame, column: str = "received_at") -> Column:
     time is used. The value travels as epoch microseconds, so no time zone
     is involved.
     """
-    latest = None
-    for df in frames:
-        v = df.agg(F.max(F.unix_micros(F.col(column))).alias("m")).first()["m"]
-        if v is not None and (latest is None or v > latest):
-            latest = v
+    maxima = [df.select(F.max(F.unix_micros(F.col(column))).alias("m")) for df in frames]
+    combined = maxima[0]
+    for m in maxima[1:]:
+        combined = combined.unionByName(m)
+    latest = combined.agg(F.max("m").alias("m")).first()["m"]
     if latest is None:
         latest = int(datetime.now(timezone.utc).timestamp()) * 1_000_000
     return F.timestamp_micros(F.lit(latest))

@@ -55,6 +55,11 @@ def load_star_from_files(
     store = TableStore(spark, store_root or new_run_dir(spark, "star-files"))
     store.replace("quarantine_reports", bad_records)
     store.replace("quarantine_sales", bad_lines)
-    dim_customer = rebuild_dimension(file_members(customers), CUSTOMER, ts)
-    dim_product = rebuild_dimension(sold_products(sales), PRODUCT, ts)
-    return write_star(store, dim_customer, dim_product, sales, ts, keep=["source_file", "line_no"])
+    return write_star(
+        store,
+        lambda: rebuild_dimension(file_members(customers), CUSTOMER, ts),
+        lambda: rebuild_dimension(sold_products(sales), PRODUCT, ts),
+        sales,
+        ts,
+        keep=["source_file", "line_no"],
+    )

@@ -9,6 +9,8 @@ dimension, then the fact, all stamped with one load time.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -141,18 +143,28 @@ def sales_fact_load(
     return store.read("fact_sales")
 
 
-def build_star(records: DataFrame, sales: DataFrame, load_ts: Column) -> tuple[DataFrame, DataFrame]:
-    """Both dimensions of a refresh, built from one batch of reports and sales alone."""
-    customers = rebuild_dimension(batch_customers(records), CUSTOMER, load_ts)
-    products = rebuild_dimension(sold_products(sales), PRODUCT, load_ts)
-    return customers, products
-
+def write_star(
+    store: TableStore,
+    customers: Callable[[], DataFrame],
+    products: Callable[[], DataFrame],
+    sales: DataFrame,
+    load_ts: Column,
+    keep: list[str] | None = None,
+    batch: str | None = None,
+) -> DataFrame:
+    """Build and write both dimensions side by side, then the fact resolved against them; return the written fact.
 
-def write_star(store: TableStore, customers: DataFrame, products: DataFrame, sales: DataFrame, load_ts: Column,
-               keep: list[str] | None = None, batch: str | None = None) -> DataFrame:
-    """Write the dimensions, then the fact resolved against what was written; return the written fact."""
-    store.replace("dim_customer", customers.select(*CUSTOMER.columns), batch=batch)
-    store.replace("dim_product", products.select(*PRODUCT.columns), batch=batch)
+    ``customers`` and ``products`` build the dimensions when called. The
+    customer dimension is committed before the product dimension, and both
+    before the fact.
+    """
+    store.replace_together(
+        [
+            ("dim_customer", lambda: customers().select(*CUSTOMER.columns)),
+            ("dim_product", lambda: products().select(*PRODUCT.columns)),
+        ],
+        batch=batch,
+    )
     fact = build_sales_fact(sales, store.read("dim_customer"), store.read("dim_product"), load_ts, keep=keep)
     store.replace("fact_sales", fact, batch=batch)
     return store.read("fact_sales")
@@ -165,9 +177,14 @@ def star_schema_refresh(
     records = table(spark, folder, "report_records")
     sales = table(spark, folder, "sales_rows")
     ts = load_ts if load_ts is not None else batch_load_ts(records, sales)
-    customers, products = build_star(records, sales, ts)
     store = _store(spark, store_root, "star-refresh")
-    return write_star(store, customers, products, sales, ts)
+    return write_star(
+        store,
+        lambda: rebuild_dimension(batch_customers(records), CUSTOMER, ts),
+        lambda: rebuild_dimension(sold_products(sales), PRODUCT, ts),
+        sales,
+        ts,
+    )
 
 
 def load_incremental(
@@ -201,15 +218,15 @@ def load_incremental(
     if store.batch_done("fact_sales", batch):
         return store.read("fact_sales")
 
+    builds = []
     if not store.batch_done("dim_customer", batch):
-        merged = merge_dimension(store.read("dim_customer"), batch_customers(records), CUSTOMER, ts)
-        store.replace("dim_customer", merged.select(*CUSTOMER.columns), batch=batch)
-    if stop_after == "dim_customer":
-        return store.read("fact_sales")
-    if not store.batch_done("dim_product", batch):
-        merged = merge_dimension(store.read("dim_product"), sold_products(sales), PRODUCT, ts)
-        store.replace("dim_product", merged.select(*PRODUCT.columns), batch=batch)
-    if stop_after == "dim_product":
+        customers = store.read("dim_customer")
+        builds.append(("dim_customer", lambda: merge_dimension(customers, batch_customers(records), CUSTOMER, ts).select(*CUSTOMER.columns)))
+    if stop_after != "dim_customer" and not store.batch_done("dim_product", batch):
+        products = store.read("dim_product")
+        builds.append(("dim_product", lambda: merge_dimension(products, sold_products(sales), PRODUCT, ts).select(*PRODUCT.columns)))
+    store.replace_together(builds, batch=batch)
+    if stop_after in ("dim_customer", "dim_product"):
         return store.read("fact_sales")
     fact = build_sales_fact(sales, store.read("dim_customer"), store.read("dim_product"), ts)
     store.append("fact_sales", fact.select(*FACT_COLUMNS), batch)

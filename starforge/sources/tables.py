@@ -13,6 +13,8 @@ from __future__ import annotations
 import os
 import time
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -134,6 +136,27 @@ class TableStore:
         self._commit(table, "replace", path, batch)
         return path
 
+    def replace_together(self, builds: list[tuple[str, Callable[[], DataFrame]]], batch: str | None = None) -> list[str]:
+        """Build and write several tables at once, then switch them in the given order.
+
+        Each build runs in its own thread, so their Spark jobs share the
+        cluster; nothing becomes visible until every write has finished, and
+        the commits follow the order of ``builds``.
+        """
+        if not builds:
+            return []
+        with ThreadPoolExecutor(max_workers=len(builds)) as pool:
+            futures = [pool.submit(self._write_fresh, table, build) for table, build in builds]
+            paths = [f.result() for f in futures]
+        for (table, _), path in zip(builds, paths):
+            self._commit(table, "replace", path, batch)
+        return paths
+
+    def _write_fresh(self, table: str, build: Callable[[], DataFrame]) -> str:
+        path = self._fresh(table)
+        write_parquet(build(), path, "errorifexists")
+        return path
+
     def append(self, table: str, df: DataFrame, batch: str, files: int | None = None) -> str:
         """Add ``df`` to the table once per ``batch``: a batch already committed is not written again."""
         done = self.batch_done(table, batch)
