@@ -35,9 +35,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space trimmed around typed values: space, tab, LF, CR, FF and VT.
+WHITE_SPACE = " \t\n\r\f\x0b"
+
+
 def strip_spaces(c: Column | str) -> Column:
     """Trim leading and trailing white space (space, tab, CR, LF, FF, VT)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def parse_integer(c: Column | str) -> Column:
