@@ -26,6 +26,28 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def _bucket_offsets(staged: DataFrame, how: str) -> DataFrame:
+    """``__bucket, __offset``: the total of all earlier buckets (NULL for the first).
+
+    The per-bucket totals (one row per bucket) are gathered into one sorted
+    array and prefixed with array functions, so no window spans buckets and
+    nothing goes through the driver.
+    """
+    agg = F.sum if how == "sum" else F.max
+    totals = staged.groupBy(_BUCKET).agg(agg(_VALUE).alias("t"))
+    t_type = totals.schema["t"].dataType
+    gathered = totals.agg(F.array_sort(F.collect_list(F.struct(_BUCKET, "t"))).alias("s"))
+
+    def before(i: Column) -> Column:
+        earlier = F.slice(F.col("s"), 1, i)
+        if how == "sum":
+            return F.when(i > 0, F.aggregate(earlier, F.lit(0).cast(t_type), lambda acc, e: acc + F.coalesce(e["t"], F.lit(0).cast(t_type))))
+        return F.aggregate(earlier, F.lit(None).cast(t_type), lambda acc, e: F.greatest(acc, e["t"]))
+
+    prefixed = F.transform(F.col("s"), lambda e, i: F.struct(e[_BUCKET].alias(_BUCKET), before(i).alias("__offset")))
+    return gathered.select(F.inline(prefixed))
+
+
 def running_total(
     df: DataFrame,
     order_by: str,
@@ -52,10 +74,7 @@ def running_total(
         .repartitionByRange(n, F.col(order_by).asc_nulls_first())
         .withColumn(_BUCKET, F.spark_partition_id())
     )
-    totals = staged.groupBy(_BUCKET).agg(agg(_VALUE).alias("__total"))
-    before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(_BUCKET, agg("__total").over(before).alias("__offset"))
-
+    offsets = _bucket_offsets(staged, how)
     frame_end = Window.currentRow if inclusive else -1
     within = Window.partitionBy(_BUCKET).orderBy(F.col(order_by).asc_nulls_first())
     local = agg(_VALUE).over(within.rowsBetween(Window.unboundedPreceding, frame_end))
