@@ -20,12 +20,6 @@ _BUCKET = "__bucket"
 _VALUE = "__value"
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def _bucket_offsets(staged: DataFrame, how: str) -> DataFrame:
     """``__bucket, __offset``: the total of all earlier buckets (NULL for the first).
 
@@ -67,13 +61,12 @@ def running_total(
         raise ValueError("how must be 'sum' or 'max'")
     v = F.lit(1) if value is None else (F.col(value) if isinstance(value, str) else value)
     agg = F.sum if how == "sum" else F.max
-    n = _partitions(df, partitions)
-
-    staged = materialize(
-        df.withColumn(_VALUE, v)
-        .repartitionByRange(n, F.col(order_by).asc_nulls_first())
-        .withColumn(_BUCKET, F.spark_partition_id())
-    )
+    order = F.col(order_by).asc_nulls_first()
+    # Without an explicit count, adaptive execution merges adjacent ranges to
+    # right-size the buckets, which keeps them in key order.
+    ranged = df.withColumn(_VALUE, v)
+    ranged = ranged.repartitionByRange(partitions, order) if partitions else ranged.repartitionByRange(order)
+    staged = materialize(ranged.withColumn(_BUCKET, F.spark_partition_id()))
     offsets = _bucket_offsets(staged, how)
     frame_end = Window.currentRow if inclusive else -1
     within = Window.partitionBy(_BUCKET).orderBy(F.col(order_by).asc_nulls_first())
