@@ -28,11 +28,12 @@ _FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 
 
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """``source_file, line_no, line``: every physical line, numbered from 1 within its file."""
+    """``source_file, line_no, line, source_path``: every physical line, numbered from 1 within its file."""
     raw = (
         spark.read.option("lineSep", "\n")
         .text(paths)
         .select(
+            F.col("_metadata.file_path").alias("source_path"),
             F.col("_metadata.file_name").alias("source_file"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("seq"),
@@ -40,7 +41,7 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         )
     )
     positioned = with_file_positions(raw)
-    return positioned.select("source_file", (F.col("position") + 1).cast("int").alias("line_no"), "line")
+    return positioned.select("source_file", (F.col("position") + 1).cast("int").alias("line_no"), "line", "source_path")
 
 
 def clean_line(line: Column) -> Column:
@@ -60,14 +61,20 @@ def unquote_field(f: Column) -> Column:
     return F.when(v != "", v)
 
 
+def _file_key(lines: DataFrame) -> str:
+    """Files are told apart by full path when the lines came from a file scan, else by name."""
+    return "source_path" if "source_path" in lines.columns else "source_file"
+
+
 def _headers(lines: DataFrame) -> DataFrame:
     """One row per file: the cleaned header text and the position of each sales column (1-based, NULL if absent)."""
-    head = lines.where(F.col("line_no") == 1).select("source_file", F.col("clean").alias("header"))
+    key = _file_key(lines)
+    head = lines.where(F.col("line_no") == 1).select(F.col(key).alias("__file"), F.col("clean").alias("header"))
     names = F.transform(split_fields(F.col("header")), F.upper)
     cols = [F.array_position(names, F.lit(h)).alias(f"pos_{c}") for h, c in SALES_HEADER]
-    positioned = head.select("source_file", "header", *cols)
+    positioned = head.select("__file", "header", *cols)
     return positioned.select(
-        "source_file",
+        "__file",
         "header",
         *[F.when(F.col(f"pos_{c}") > 0, F.col(f"pos_{c}").cast("int")).alias(f"pos_{c}") for _, c in SALES_HEADER],
     )
@@ -77,7 +84,8 @@ def _bound(lines: DataFrame) -> DataFrame:
     cleaned = lines.withColumn("clean", clean_line(F.col("line")))
     headers = _headers(cleaned)
     body = cleaned.where((F.col("line_no") > 1) & ~F.col("clean").rlike(r"^\s*$"))
-    return body.join(headers, "source_file", "left").withColumn("fields", split_fields(F.col("clean")))
+    body = body.withColumn("__file", F.col(_file_key(lines)))
+    return body.join(headers, "__file", "left").withColumn("fields", split_fields(F.col("clean")))
 
 
 def _bind(fields: Column) -> list[Column]:
@@ -98,7 +106,7 @@ def missing_header_columns(lines: DataFrame) -> DataFrame:
     """Files whose header lacks a sales column: ``source_file, missing`` (one row per file)."""
     headers = _headers(lines.where(F.col("line_no") == 1).withColumn("clean", clean_line(F.col("line"))))
     missing = F.concat_ws(",", *[F.when(F.col(f"pos_{c}").isNull(), F.lit(h)) for h, c in SALES_HEADER])
-    return headers.select("source_file", missing.alias("missing")).where(F.col("missing") != "")
+    return headers.select(F.col("__file").alias("source_file"), missing.alias("missing")).where(F.col("missing") != "")
 
 
 def ingest_sales_lines(lines: DataFrame, check_header: bool = True) -> tuple[DataFrame, DataFrame]:

@@ -17,16 +17,18 @@ from pyspark.sql import functions as F
 def with_file_positions(df: DataFrame, out: str = "position") -> DataFrame:
     """Add ``out`` (0-based position in the file) to rows of a text scan.
 
-    ``df`` must come straight from a file scan with ``source_file`` (the file
-    name), ``block`` (``_metadata.file_block_start``) and ``seq``
-    (``monotonically_increasing_id()``) selected in the scan's projection.
+    ``df`` must come straight from a file scan with ``source_path``
+    (``_metadata.file_path``), ``block`` (``_metadata.file_block_start``) and
+    ``seq`` (``monotonically_increasing_id()``) selected in the scan's
+    projection. ``block`` and ``seq`` are dropped from the result.
     """
-    splits = df.groupBy("source_file", "block").agg(
+    splits = df.groupBy("source_path", "block").agg(
         F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("rows")
     )
-    earlier = Window.partitionBy("source_file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("source_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select(
-        "source_file", "block", "first_seq", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("offset")
+        "source_path", "block", "first_seq", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("offset")
     )
-    positioned = df.join(F.broadcast(offsets), ["source_file", "block"])
-    return positioned.withColumn(out, F.col("offset") + F.col("seq") - F.col("first_seq")).drop("offset", "first_seq", "seq", "block")
+    positioned = df.join(F.broadcast(offsets), ["source_path", "block"])
+    position = F.col("offset") + F.col("seq") - F.col("first_seq")
+    return positioned.withColumn(out, position).drop("offset", "first_seq", "seq", "block")

@@ -165,6 +165,7 @@ def read_record_texts(spark: SparkSession, paths: str | list[str], row_tag: str
         spark.read.option("lineSep", f"<{row_tag}")
         .text(paths)
         .select(
+            F.col("_metadata.file_path").alias("source_path"),
             F.col("_metadata.file_name").alias("source_file"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("seq"),

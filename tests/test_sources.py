@@ -116,3 +116,20 @@ def test_positions_survive_many_file_splits(spark, scratch_dir):
         assert records == {i + 1: str(i) for i in range(2000)}
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
+def test_same_file_name_in_two_folders_numbered_apart(spark, scratch_dir):
+    for sub in ("x", "y"):
+        os.makedirs(os.path.join(scratch_dir, sub))
+        write(os.path.join(scratch_dir, sub, "same.csv"), "ID_NUMBER,BUYER_NAME,PRODUCT,UNIT_PRICE,QUANTITY\n1,a,b,2,3\n")
+    got = sorted(r["line_no"] for r in read_lines(spark, [os.path.join(scratch_dir, s) for s in ("x", "y")]).collect())
+    assert got == [1, 1, 2, 2]
+
+
+def test_same_file_name_keeps_its_own_header(spark, scratch_dir):
+    os.makedirs(os.path.join(scratch_dir, "x"))
+    os.makedirs(os.path.join(scratch_dir, "y"))
+    write(os.path.join(scratch_dir, "x", "same.csv"), "ID_NUMBER,BUYER_NAME,PRODUCT,UNIT_PRICE,QUANTITY\n1,a,b,2,3\n")
+    write(os.path.join(scratch_dir, "y", "same.csv"), "QUANTITY,UNIT_PRICE,PRODUCT,BUYER_NAME,ID_NUMBER\n3,2,b,a,1\n")
+    rows = scan_sales_lines(read_lines(spark, [os.path.join(scratch_dir, s) for s in ("x", "y")])).collect()
+    assert [tuple(r)[2:] for r in rows] == [("1", "a", "b", "2", "3")] * 2
