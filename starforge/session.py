@@ -30,11 +30,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     folder; a cluster session without one is an error, because a folder on one
     machine would not survive the loss of that machine.
     """
-    sc = spark.sparkContext
+    configured = _conf(spark, "spark.checkpoint.dir")
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A remote (Spark Connect) session checkpoints where its server is configured to.
+        if configured is None:
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = _conf(spark, "spark.checkpoint.dir")
     if configured is None:
         if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
