@@ -27,7 +27,11 @@ def batch_load_ts(*frames: DataFrame, column: str = "received_at") -> Column:
     combined = maxima[0]
     for m in maxima[1:]:
         combined = combined.unionByName(m)
-    latest = combined.agg(F.max("m").alias("m")).first()["m"]
-    if latest is None:
-        latest = int(datetime.now(timezone.utc).timestamp()) * 1_000_000
-    return F.timestamp_micros(F.lit(latest))
+    return arrival_ts(combined.agg(F.max("m").alias("m")).first()["m"])
+
+
+def arrival_ts(latest_micros: int | None) -> Column:
+    """A load time literal from an arrival time in epoch microseconds; the current time when there is none."""
+    if latest_micros is None:
+        latest_micros = int(datetime.now(timezone.utc).timestamp()) * 1_000_000
+    return F.timestamp_micros(F.lit(latest_micros))

@@ -26,9 +26,9 @@ from starforge.operators.dimensions import (
 )
 from starforge.operators.facts import FACT_COLUMNS, build_sales_fact, resolve_key
 from starforge.operators.keys import max_positive_key, number_in_order, running_total
-from starforge.plans.common import batch_load_ts, table
+from starforge.plans.common import arrival_ts, batch_load_ts, table
 from starforge.session import new_run_dir
-from starforge.sources.tables import TableStore, batch_id, schema_ddl, table_path, write_parquet
+from starforge.sources.tables import TableStore, batch_identity, schema_ddl, table_path, write_parquet
 
 
 # -- building blocks ---------------------------------------------------------
@@ -134,12 +134,13 @@ def sales_fact_load(
 ) -> DataFrame:
     """Turn the batch's sales rows into fact rows against the stored dimensions and append them to ``fact_sales``."""
     sales = table(spark, folder, "sales_rows")
-    ts = load_ts if load_ts is not None else batch_load_ts(sales)
+    batch, latest = batch_identity(sales)
+    ts = load_ts if load_ts is not None else arrival_ts(latest)
     fact = build_sales_fact(
         sales, table(spark, folder, "stored_customers"), table(spark, folder, "stored_products"), ts, keep=["source_file", "line_no"]
     )
     store = _store(spark, store_root, "fact-load")
-    store.append("fact_sales", fact.select(*FACT_COLUMNS), batch_id(sales))
+    store.append("fact_sales", fact.select(*FACT_COLUMNS), batch)
     return store.read("fact_sales")
 
 
@@ -205,15 +206,16 @@ def load_incremental(
     """
     records = table(spark, folder, "report_records")
     sales = table(spark, folder, "sales_rows")
-    batch = batch_id(records, sales)
-    ts = load_ts if load_ts is not None else batch_load_ts(records, sales)
-
-    if not store.exists("dim_customer"):
-        store.adopt("dim_customer", table_path(folder, "stored_customers"))
-    if not store.exists("dim_product"):
-        store.adopt("dim_product", table_path(folder, "stored_products"))
-    if not store.exists("fact_sales"):
-        store.adopt("fact_sales", table_path(folder, "stored_sales"))
+    batch, latest = batch_identity(records, sales)
+    ts = load_ts if load_ts is not None else arrival_ts(latest)
+
+    store.adopt_missing(
+        {
+            "dim_customer": table_path(folder, "stored_customers"),
+            "dim_product": table_path(folder, "stored_products"),
+            "fact_sales": table_path(folder, "stored_sales"),
+        }
+    )
 
     if store.batch_done("fact_sales", batch):
         return store.read("fact_sales")

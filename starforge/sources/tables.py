@@ -80,12 +80,18 @@ class TableStore:
         return self._log
 
     def _commit(self, table: str, kind: str, path: str, batch: str | None) -> None:
-        entry = {"table": table, "kind": kind, "path": path, "batch": batch, "seq": time.time_ns() // 1000}
+        self._commit_many([(table, kind, path, batch)])
+
+    def _commit_many(self, changes: list[tuple[str, str, str, str | None]]) -> None:
+        """Append entries to the log in one file, so they become visible together and in order."""
+        if not changes:
+            return
         log = self.commits()
-        row = [(entry["table"], entry["kind"], entry["path"], entry["batch"], entry["seq"])]
-        frame = self.spark.createDataFrame(row, "table string, kind string, path string, batch string, seq bigint")
+        start = max(time.time_ns() // 1000, (log[-1]["seq"] + 1) if log else 0)
+        rows = [(table, kind, path, batch, start + i) for i, (table, kind, path, batch) in enumerate(changes)]
+        frame = self.spark.createDataFrame(rows, "table string, kind string, path string, batch string, seq bigint")
         frame.coalesce(1).write.mode("append").json(self.log_path)
-        log.append(entry)
+        log.extend({"table": t, "kind": k, "path": p, "batch": b, "seq": q} for t, k, p, b, q in rows)
 
     def _fresh(self, table: str) -> str:
         return os.path.join(self.root, table, f"v-{time.time_ns()}-{uuid.uuid4().hex[:8]}")
@@ -125,6 +131,10 @@ class TableStore:
         """Make existing Parquet data at ``path`` the table's contents, without copying it."""
         self._commit(table, "replace", path, None)
 
+    def adopt_missing(self, tables: dict[str, str]) -> None:
+        """Adopt each ``table -> path`` the store does not hold yet, in one commit."""
+        self._commit_many([(t, "replace", p, None) for t, p in tables.items() if not self.exists(t)])
+
     def replace(self, table: str, df: DataFrame, batch: str | None = None, files: int | None = None) -> str:
         """Write ``df`` to a new folder, then switch the table to it.
 
@@ -148,8 +158,7 @@ class TableStore:
         with ThreadPoolExecutor(max_workers=len(builds)) as pool:
             futures = [pool.submit(self._write_fresh, table, build) for table, build in builds]
             paths = [f.result() for f in futures]
-        for (table, _), path in zip(builds, paths):
-            self._commit(table, "replace", path, batch)
+        self._commit_many([(table, "replace", path, batch) for (table, _), path in zip(builds, paths)])
         return paths
 
     def _write_fresh(self, table: str, build: Callable[[], DataFrame]) -> str:
@@ -175,15 +184,30 @@ class TableStore:
         return register_table(self.spark, name or table, paths[0])
 
 
-def batch_id(*frames: DataFrame, column: str = "source_file") -> str:
-    """Identity of a batch: a hash of the set of its source files, computed on the executors."""
-    ids = None
-    for df in frames:
-        names = df.select(F.col(column).alias("f")).where(F.col("f").isNotNull()).distinct()
-        ids = names if ids is None else ids.unionByName(names).distinct()
-    row = ids.agg(
+def batch_identity(*frames: DataFrame, column: str = "source_file", arrival: str = "received_at") -> tuple[str, int | None]:
+    """Identity of a batch and its latest arrival, in one job.
+
+    The identity hashes the set of the batch's source files (so the same
+    files give the same id however they are split); the latest arrival is in
+    epoch microseconds, or None for an empty batch.
+    """
+    parts = [
+        df.select(F.col(column).alias("f"), F.unix_micros(F.col(arrival)).alias("t")) for df in frames
+    ]
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    per_file = rows.where(F.col("f").isNotNull()).groupBy("f").agg(F.max("t").alias("t"))
+    row = per_file.agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.xxhash64("f").cast("decimal(38,0)")).alias("h1"),
         F.sum(F.hash("f").cast("decimal(38,0)")).alias("h2"),
+        F.max("t").alias("t"),
     ).first()
-    return f"{row['n']}-{row['h1']}-{row['h2']}"
+    return f"{row['n']}-{row['h1']}-{row['h2']}", row["t"]
+
+
+def batch_id(*frames: DataFrame, column: str = "source_file") -> str:
+    """Identity of a batch: a hash of the set of its source files, computed on the executors."""
+    names = [df.select(F.col(column).alias(column), F.lit(None).cast("timestamp").alias("received_at")) for df in frames]
+    return batch_identity(*names, column=column)[0]
