@@ -2,11 +2,12 @@
 
 A global ``ROW_NUMBER() OVER (ORDER BY k)`` moves every row to one task. Here
 the rows are range-partitioned on the order key and checkpointed (range bounds
-are sampled, so the partitioning must be fixed before it is used twice). Each
-partition's total is then a tiny table of one row per partition; its exclusive
-prefix is broadcast back and added to a running total computed inside each
+are sampled, so the partitioning must be fixed before it is used twice). The
+bucket totals form a tiny table of one row per bucket; their exclusive prefix
+(computed with array functions in one row) is broadcast back and added to a
+running total computed inside each
 partition. Every step is distributed and the only broadcast is bounded by the
-partition count.
+bucket count.
 """
 
 from __future__ import annotations
