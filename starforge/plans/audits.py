@@ -282,3 +282,38 @@ def sales_reject_report(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.when(bad_price, 1)).alias("unreadable_price"),
         F.count(F.when(no_total, 1)).alias("no_line_total"),
     )
+
+
+def fact_load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per load stamp of the stored fact: rows, placeholder keys, untyped measures and totals.
+
+    Every load stamps its rows with one time, so this shows each load's size
+    and quality side by side.
+    """
+    sales = table(spark, folder, "stored_sales")
+    return sales.groupBy("loaded_at").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col("customer_id") < 0, 1)).alias("placeholder_customers"),
+        F.count(F.when(F.col("product_id") < 0, 1)).alias("placeholder_products"),
+        F.count(F.when(F.col("line_total").isNull(), 1)).alias("missing_line_totals"),
+        F.count_distinct("customer_id").alias("customers"),
+        F.count_distinct("product_id").alias("products"),
+        F.sum("line_total").cast("decimal(26,6)").alias("line_total"),
+    )
+
+
+def members_without_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Real (non-placeholder) dimension members that no stored sale refers to, per dimension."""
+    sales = table(spark, folder, "stored_sales")
+    out = None
+    for dim_name, dim_table, key, natural in [
+        ("customer", "stored_customers", "customer_id", "security_code"),
+        ("product", "stored_products", "product_id", "product_name"),
+    ]:
+        used = sales.select(key).distinct()
+        members = table(spark, folder, dim_table).where(F.col(key) > 0)
+        idle = members.join(used, key, "left_anti").select(
+            F.lit(dim_name).alias("dimension"), F.col(key).alias("key"), F.col(natural).alias("natural_key"), "loaded_at"
+        )
+        out = idle if out is None else out.unionByName(idle)
+    return out
