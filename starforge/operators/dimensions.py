@@ -107,6 +107,8 @@ def merge_dimension(
     spec: DimensionSpec,
     load_ts: datetime | Column,
     partitions: int | None = None,
+    key_base: DataFrame | None = None,
+    placeholders: bool = True,
 ) -> DataFrame:
     """The whole dimension after loading ``batch`` (one row per natural key) into ``stored``.
 
@@ -116,6 +118,10 @@ def merge_dimension(
       natural key among new members, max = largest stored key above 0, else 0)
       and ``loaded_at = load_ts``;
     * placeholders appear once; batch rows naming a placeholder add or change nothing.
+
+    ``key_base`` (one row, ``max_key``) overrides the largest stored key, for
+    merges into a part of a bigger dimension; ``placeholders=False`` then
+    leaves placeholder members to the part that holds them.
     """
     spark = batch.sparkSession
     nk, key = spec.natural_key, spec.key
@@ -136,12 +142,12 @@ def merge_dimension(
         F.col("s.loaded_at").alias("loaded_at"),
     )
     fresh = joined.where(F.col(f"s.{key}").isNull()).select(nk, *[F.col(f"b.{a}").alias(a) for a in spec.attributes])
-    base = F.broadcast(max_positive_key(stored, key))
+    base = F.broadcast(key_base if key_base is not None else max_positive_key(stored, key))
     numbered = number_in_order(
         fresh.crossJoin(base), nk, out=key, start=F.col("max_key"), partitions=partitions
     ).withColumn("loaded_at", ts_literal(load_ts))
     merged = known.unionByName(numbered.select(*spec.columns))
-    return with_placeholders(merged, spec, load_ts)
+    return with_placeholders(merged, spec, load_ts) if placeholders else merged
 
 
 def rebuild_dimension(batch: DataFrame, spec: DimensionSpec, load_ts: datetime | Column, partitions: int | None = None) -> DataFrame:

@@ -118,6 +118,26 @@ class TableStore:
             raise LookupError(f"table {table} has no committed data under {self.root}")
         return self.spark.read.parquet(*paths)
 
+    def tables(self, prefix: str = "") -> list[str]:
+        """Names of the tables with committed data whose name starts with ``prefix``."""
+        names = dict.fromkeys(c["table"] for c in self.commits() if c["table"].startswith(prefix))
+        return [t for t in names if self.paths(t)]
+
+    def batch_seen(self, batch: str) -> bool:
+        """Whether any write of ``batch`` was committed, in any table."""
+        return any(c["batch"] == batch for c in self.commits())
+
+    def replace_parts(self, df: DataFrame, part_col: str, prefix: str, batch: str | None = None) -> list[str]:
+        """Write ``df`` split by ``part_col`` in one job, then switch table ``<prefix><part>`` of every part written.
+
+        Parts absent from ``df`` keep their current contents. All switches are one commit.
+        """
+        parts = [r[0] for r in df.select(part_col).distinct().collect()]
+        root = self._fresh(prefix.rstrip("/=") or "parts")
+        df.write.partitionBy(part_col).mode("errorifexists").parquet(root)
+        self._commit_many([(f"{prefix}{p}", "replace", os.path.join(root, f"{part_col}={p}"), batch) for p in parts])
+        return parts
+
     def batch_done(self, table: str, batch: str) -> str | None:
         """Path written for ``batch`` in ``table``, if that write was committed."""
         found = None
