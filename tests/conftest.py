@@ -17,8 +17,9 @@ def spark():
         .appName("starforge-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.session.timeZone", os.environ.get("SESSION_TIME_ZONE", "UTC"))
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.ansi.enabled", os.environ.get("SESSION_ANSI", "true"))
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
         .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
         .getOrCreate()
