@@ -50,14 +50,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the reliable checkpoint folder and cut its lineage.
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back, cutting its lineage.
 
     Used where a result must not be recomputed (range bounds are sampled, so
     two evaluations of a range repartition may disagree) and where a lost
-    executor must not force a rerun of the whole upstream plan.
+    executor must not force a rerun of the whole upstream plan. One write
+    job, columnar and compressed, instead of the count-then-write of an eager
+    ``checkpoint()``.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_dir(spark), f"starforge-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def warehouse_dir(spark: SparkSession) -> str:
