@@ -63,7 +63,9 @@ def latest_reports(flat: DataFrame, with_order: bool = False) -> DataFrame:
     ``with_order``, also ``report_order``, a struct that sorts better reports
     first, so choices from separate batches can be compared.
     """
-    consulted = parse_consulted_at(F.col("consulted_at"))
+    # Parsed once, in its own projection, and referred to by name below.
+    timed = flat.withColumn("__consulted", parse_consulted_at(F.col("consulted_at")))
+    consulted = F.col("__consulted")
     attrs = [c for c in CUSTOMER_FIELDS if c != "security_code"]
     order = F.struct(
         consulted.isNull().cast("int").alias("unreadable"),
@@ -73,7 +75,7 @@ def latest_reports(flat: DataFrame, with_order: bool = False) -> DataFrame:
         consulted.alias("consulted_ts"),
     )
     best = (
-        flat.where(F.col("security_code").isNotNull())
+        timed.where(F.col("security_code").isNotNull())
         .groupBy("security_code")
         .agg(F.min(order).alias("best"), F.count(F.lit(1)).alias("reports"))
     )
