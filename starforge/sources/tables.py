@@ -41,6 +41,13 @@ def schema_ddl(df: DataFrame) -> str:
     return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema.fields)
 
 
+def qualified_name(spark: SparkSession, name: str) -> str:
+    """``catalog.database.name``, so a temporary view of the same name never stands in for the table."""
+    if "." in name:
+        return name
+    return f"{spark.catalog.currentCatalog()}.{spark.catalog.currentDatabase()}.{name}"
+
+
 def register_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Declare ``name`` as an external Parquet table over ``path``, replacing any earlier declaration.
 
@@ -48,9 +55,7 @@ def register_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     the written data, so the declaration always matches what is stored.
     """
     columns = schema_ddl(spark.read.parquet(path))
-    # Qualified, so a temporary view of the same name never stands in for the table.
-    if "." not in name:
-        name = f"{spark.catalog.currentCatalog()}.{spark.catalog.currentDatabase()}.{name}"
+    name = qualified_name(spark, name)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"CREATE TABLE {name} ({columns}) USING PARQUET LOCATION '{path}'")
     spark.catalog.refreshTable(name)
@@ -65,6 +70,8 @@ class TableStore:
         self.root = root
         self.log_path = os.path.join(root, "_commits")
         self._log: list[dict] | None = None
+        # Catalog tables declared over a store table, kept pointing at its current folder.
+        self._declared: dict[str, str] = {}
 
     # -- commit log -------------------------------------------------------
     def commits(self) -> list[dict]:
@@ -92,6 +99,11 @@ class TableStore:
         frame = self.spark.createDataFrame(rows, "table string, kind string, path string, batch string, seq bigint")
         frame.coalesce(1).write.mode("append").json(self.log_path)
         log.extend({"table": t, "kind": k, "path": p, "batch": b, "seq": q} for t, k, p, b, q in rows)
+        for table, kind, path, _ in changes:
+            name = self._declared.get(table)
+            if name is not None and kind == "replace":
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+                self.spark.catalog.refreshTable(name)
 
     def _fresh(self, table: str) -> str:
         return os.path.join(self.root, table, f"v-{time.time_ns()}-{uuid.uuid4().hex[:8]}")
@@ -197,11 +209,18 @@ class TableStore:
         return path
 
     def register(self, table: str, name: str | None = None) -> DataFrame:
-        """Declare the catalog table ``name`` over the table's current single folder."""
+        """Declare the catalog table ``name`` over the table's current single folder.
+
+        Later replacements through this store move the declaration to the new
+        folder when they commit, so the catalog table always shows the latest
+        complete contents.
+        """
         paths = self.paths(table)
         if len(paths) != 1:
             raise ValueError(f"{table} spans {len(paths)} folders; compact it before declaring it")
-        return register_table(self.spark, name or table, paths[0])
+        declared = register_table(self.spark, name or table, paths[0])
+        self._declared[table] = qualified_name(self.spark, name or table)
+        return declared
 
 
 def batch_identity(*frames: DataFrame, column: str = "source_file", arrival: str = "received_at") -> tuple[str, int | None]:

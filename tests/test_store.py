@@ -43,3 +43,12 @@ def test_register_table_sees_latest_and_drop_keeps_files(spark, scratch_dir):
     assert register_table(spark, "made_up_table", path).count() == 3
     spark.sql("DROP TABLE made_up_table")
     assert spark.read.parquet(path).count() == 3
+
+
+def test_declared_table_follows_replacements(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    store.replace("dim", spark.range(3))
+    store.register("dim", "made_up_followed")
+    store.replace("dim", spark.range(8))
+    assert spark.table("made_up_followed").count() == 8
+    spark.sql("DROP TABLE made_up_followed")
