@@ -39,3 +39,26 @@ def test_refresh_keeps_every_sale_and_resolves_every_key(spark, small_dir):
     dim = store.read("dim_customer").where(F.col("customer_id") > 0)
     n = dim.count()
     assert sorted(r[0] for r in dim.select("customer_id").collect()) == list(range(1, n + 1))
+
+
+def test_failure_during_dimension_writes_then_rerun(spark, small_dir, monkeypatch):
+    straight = TableStore(spark, tempfile.mkdtemp(prefix="straight-"))
+    expected = rows(loads.load_incremental(spark, small_dir, straight))
+    store = TableStore(spark, tempfile.mkdtemp(prefix="broken-"))
+    real = loads.sold_products
+
+    def failing(sales):
+        # A made-up failure partway through the product dimension's build.
+        return real(sales).withColumn("product_name", F.raise_error(F.lit("made-up failure for the test")))
+
+    monkeypatch.setattr(loads, "sold_products", failing)
+    try:
+        loads.load_incremental(spark, small_dir, store)
+    except Exception:
+        pass
+    monkeypatch.setattr(loads, "sold_products", real)
+    reopened = TableStore(spark, store.root)
+    assert not any(c["batch"] for c in reopened.commits())
+    assert rows(loads.load_incremental(spark, small_dir, reopened)) == expected
+    for t in ("dim_customer", "dim_product"):
+        assert rows(straight.read(t)) == rows(TableStore(spark, store.root).read(t))
