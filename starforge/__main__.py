@@ -1,12 +1,14 @@
-"""Command line: run a load or a report with ``spark-submit`` (or ``python -m starforge``).
+"""Command line: run a load or a report with ``python -m starforge`` or ``spark-submit``.
 
 Examples::
 
-    spark-submit -m starforge refresh --tables /data/batch --store /warehouse/star
-    spark-submit -m starforge incremental --tables /data/batch --store /warehouse/star
-    spark-submit -m starforge files --xml /landing/reports --csv /landing/sales --store /warehouse/star
-    spark-submit -m starforge report customer_product_sales --tables /data/batch --out /reports/r2
+    python -m starforge refresh --tables /data/batch --store /warehouse/star
+    python -m starforge incremental --tables /data/batch --store /warehouse/star
+    python -m starforge files --xml /landing/reports --csv /landing/sales --store /warehouse/star
+    python -m starforge report customer_product_sales --tables /data/batch --out /reports/r2
 
+On a cluster, ship the package and submit this file:
+``spark-submit --py-files starforge.zip starforge/__main__.py refresh ...``.
 The session comes from the environment (``SparkSession.builder.getOrCreate()``),
 so master, memory and ``spark.checkpoint.dir`` are set the usual way.
 """
