@@ -96,5 +96,9 @@ def number_in_order(
 
 
 def max_positive_key(dim: DataFrame, key: str) -> DataFrame:
-    """One row, ``max_key``: the largest key above 0, or 0 (placeholders are negative)."""
-    return dim.agg(F.coalesce(F.max(F.when(F.col(key) > 0, F.col(key))), F.lit(0)).cast("bigint").alias("max_key"))
+    """One row, ``max_key``: the largest key above 0, or 0 (placeholders are negative).
+
+    Written as a plain ``max`` so that, with Parquet aggregate pushdown on,
+    Spark answers it from file footers without reading the key column.
+    """
+    return dim.agg(F.greatest(F.coalesce(F.max(key), F.lit(0)), F.lit(0)).cast("bigint").alias("max_key"))
