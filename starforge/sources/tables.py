@@ -208,6 +208,15 @@ class TableStore:
         self._commit(table, "append", path, batch)
         return path
 
+    def compact(self, table: str, files: int | None = None) -> str:
+        """Rewrite a table made of many appended folders into one fresh folder and switch to it.
+
+        Readers see the old folders until the switch; batch ids of the
+        appends stay recorded in the log, so a batch already loaded is still
+        recognised after compaction.
+        """
+        return self.replace(table, self.read(table), files=files)
+
     def register(self, table: str, name: str | None = None) -> DataFrame:
         """Declare the catalog table ``name`` over the table's current single folder.
 

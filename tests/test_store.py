@@ -52,3 +52,16 @@ def test_declared_table_follows_replacements(spark, scratch_dir):
     store.replace("dim", spark.range(8))
     assert spark.table("made_up_followed").count() == 8
     spark.sql("DROP TABLE made_up_followed")
+
+
+def test_compact_then_declare_and_append_once(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    store.append("fact", spark.range(3), "b1")
+    store.append("fact", spark.range(4), "b2")
+    assert len(store.paths("fact")) == 2
+    store.compact("fact")
+    assert len(store.paths("fact")) == 1 and store.read("fact").count() == 7
+    assert store.register("fact", "made_up_compacted").count() == 7
+    store.append("fact", spark.range(4), "b2")
+    assert store.read("fact").count() == 7
+    spark.sql("DROP TABLE made_up_compacted")
