@@ -7,6 +7,7 @@ Examples::
     python -m starforge files --xml /landing/reports --csv /landing/sales --store /warehouse/star
     python -m starforge report customer_product_sales --tables /data/batch --out /reports/r2
     python -m starforge explain customer_product_sales --tables /data/batch
+    python -m starforge compact fact_sales --store /warehouse/star
 
 On a cluster, ship the package and submit this file:
 ``spark-submit --py-files starforge.zip starforge/__main__.py refresh ...``.
@@ -53,6 +54,10 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--tables", required=True)
     p.add_argument("--out", required=True)
     p.add_argument("--files", type=int, default=None, help="number of output files (default: one per task)")
+    p = sub.add_parser("compact", help="rewrite a store table made of many appends into one folder")
+    p.add_argument("table")
+    p.add_argument("--store", required=True)
+    p.add_argument("--files", type=int, default=None)
     p = sub.add_parser("explain", help="print a report's formatted physical plan without running it")
     p.add_argument("name")
     p.add_argument("--tables", required=True)
@@ -65,6 +70,8 @@ def main(argv: list[str] | None = None) -> int:
         loads.load_incremental(spark, args.tables, TableStore(spark, args.store))
     elif args.command == "files":
         load_star_from_files(spark, args.xml, args.csv, store_root=args.store, strict=args.strict)
+    elif args.command == "compact":
+        TableStore(spark, args.store).compact(args.table, files=args.files)
     elif args.command == "explain":
         _report(args.name)(spark, args.tables).explain("formatted")
     else:

@@ -14,6 +14,8 @@ def test_report_and_refresh(spark, small_dir, scratch_dir):
     assert main(["refresh", "--tables", small_dir, "--store", store]) == 0
     sales = spark.read.parquet(os.path.join(small_dir, "sales_rows.parquet")).count()
     assert TableStore(spark, store).read("fact_sales").count() == sales
+    assert main(["compact", "fact_sales", "--store", store, "--files", "1"]) == 0
+    assert TableStore(spark, store).read("fact_sales").count() == sales
 
 
 def test_explain_prints_the_plan(spark, small_dir, capsys):
