@@ -326,3 +326,33 @@ def members_without_sales(spark: SparkSession, folder: str) -> DataFrame:
         )
         out = idle if out is None else out.unionByName(idle)
     return out
+
+
+def sales_reject_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sales line the fact load keeps only partly: its raw texts, the reasons, and how many copies landed.
+
+    Reasons, in this order: missing_buyer, missing_product, missing_quantity,
+    unreadable_quantity, missing_price, unreadable_price, no_line_total. Copies
+    of one line (same file and line number) are reported once.
+    """
+    sales = table(spark, folder, "sales_rows")
+    reasons = F.array_compact(
+        F.array(
+            F.when(F.col("id_number").isNull(), F.lit("missing_buyer")),
+            F.when(F.col("product_name").isNull(), F.lit("missing_product")),
+            F.when(F.col("quantity").isNull(), F.lit("missing_quantity")),
+            F.when(F.col("quantity").isNotNull() & parse_quantity("quantity").isNull(), F.lit("unreadable_quantity")),
+            F.when(F.col("unit_price").isNull(), F.lit("missing_price")),
+            F.when(F.col("unit_price").isNotNull() & parse_unit_price("unit_price").isNull(), F.lit("unreadable_price")),
+            F.when(line_total_of("unit_price", "quantity").isNull(), F.lit("no_line_total")),
+        )
+    )
+    flagged = sales.withColumn("reasons", reasons).where(F.size("reasons") > 0)
+    return flagged.groupBy("source_file", "line_no").agg(
+        F.first("id_number").alias("id_number"),
+        F.first("product_name").alias("product_name"),
+        F.first("unit_price").alias("unit_price"),
+        F.first("quantity").alias("quantity"),
+        F.first("reasons").alias("reasons"),
+        F.count(F.lit(1)).alias("copies"),
+    )
