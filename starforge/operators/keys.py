@@ -26,7 +26,7 @@ def _bucket_offsets(staged: DataFrame, how: str) -> DataFrame:
 
     The per-bucket totals (one row per bucket) are gathered into one sorted
     array and prefixed with array functions, so no window spans buckets and
-    nothing goes through the driver.
+    nothing goes through the Spark driver.
     """
     agg = F.sum if how == "sum" else F.max
     totals = staged.groupBy(_BUCKET).agg(agg(_VALUE).alias("t"))
