@@ -133,3 +133,13 @@ def test_same_file_name_keeps_its_own_header(spark, scratch_dir):
     write(os.path.join(scratch_dir, "y", "same.csv"), "QUANTITY,UNIT_PRICE,PRODUCT,BUYER_NAME,ID_NUMBER\n3,2,b,a,1\n")
     rows = scan_sales_lines(read_lines(spark, [os.path.join(scratch_dir, s) for s in ("x", "y")])).collect()
     assert [tuple(r)[2:] for r in rows] == [("1", "a", "b", "2", "3")] * 2
+
+
+def test_strict_ingest_fails_on_a_malformed_record(spark, scratch_dir):
+    # The second record is deliberately truncated for the test.
+    write(os.path.join(scratch_dir, "d.xml"), "<Cliente>\n" + RECORDS[0] + "\n" + RECORDS[1] + "\n</Cliente>")
+    customers, _ = ingest_customers(spark, scratch_dir, strict=True)
+    with pytest.raises(Exception):
+        customers.collect()
+    lenient, quarantine = ingest_customers(spark, scratch_dir)
+    assert lenient.count() == 1 and quarantine.count() == 1
