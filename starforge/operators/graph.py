@@ -3,10 +3,12 @@
 Nodes of one side (here security codes) start labelled by themselves. Each
 round, every node of the other side (ID numbers) takes the smallest label of
 its neighbours and hands it back; a node keeps the smallest label it has
-seen. Rounds repeat until no label changes, so each component ends up
-labelled by its smallest member however long its chains are. Each round is
-two joins and two map-side-combined ``min`` aggregations; its result is
-checkpointed so lineage never grows with the number of rounds.
+seen, and then the label of its label (pointer jumping, so long chains shrink
+by half each round). Rounds repeat until no label changes, so each component
+ends up labelled by its smallest member however long its chains are. Each
+round is three joins (a big component's label is a hot join key, split by
+adaptive skew-join handling) and two map-side-combined ``min`` aggregations;
+its result is materialized so lineage never grows with the number of rounds.
 """
 
 from __future__ import annotations
@@ -27,13 +29,18 @@ def bipartite_components(nodes: DataFrame, edges: DataFrame, node: str, via: str
     for _ in range(max_rounds):
         via_label = edges.join(labels, node).groupBy(via).agg(F.min("label").alias("label"))
         offered = edges.join(via_label, via).groupBy(node).agg(F.min("label").alias("offered"))
-        updated = labels.join(offered, node, "left").select(
+        stepped = labels.join(offered, node, "left").select(
             node,
             F.least(F.col("label"), F.coalesce(F.col("offered"), F.col("label"))).alias("label"),
-            (F.col("offered") < F.col("label")).alias("changed"),
+            F.col("label").alias("before"),
         )
-        updated = materialize(updated)
+        # Pointer jumping: a node also takes the label of its label, which halves long chains each round.
+        hop = stepped.select(F.col(node).alias("label"), F.col("label").alias("hop"))
+        jumped = stepped.join(hop, "label", "left").select(
+            node, F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label"), "before"
+        )
+        updated = materialize(jumped)
         labels = updated.select(node, "label")
-        if updated.where("changed").limit(1).count() == 0:
+        if updated.where(F.col("label") < F.col("before")).limit(1).count() == 0:
             return labels.withColumnRenamed("label", "component")
     raise RuntimeError(f"labels still changing after {max_rounds} rounds")

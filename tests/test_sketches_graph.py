@@ -66,3 +66,15 @@ def test_components_match_union_find(spark):
         "node", "via",
     )
     assert {r["node"]: r["component"] for r in got.collect()} == expected
+
+
+def test_long_chain_converges(spark):
+    # An invented chain of 300 codes, each sharing one ID with the next, numbered against the label order.
+    nodes = [f"c{i:04d}" for i in range(300)]
+    edges = [(nodes[i], f"id{i}") for i in range(299)] + [(nodes[i + 1], f"id{i}") for i in range(299)]
+    got = bipartite_components(
+        spark.createDataFrame([(n,) for n in reversed(nodes)], "node string"),
+        spark.createDataFrame(edges, "node string, via string"),
+        "node", "via", max_rounds=40,
+    )
+    assert {r["component"] for r in got.collect()} == {"c0000"}
