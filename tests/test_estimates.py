@@ -85,8 +85,9 @@ def test_stratified_sample(spark, scale):
     assert missing.count() == 0
 
 
-def test_identity_clusters_match_union_find(spark):
-    d = folder("sf0.01")
+@pytest.mark.parametrize("scale", SCALES)
+def test_identity_clusters_match_union_find(spark, scale):
+    d = folder(scale)
     rows = exact(d, """SELECT security_code, person.identification[1].number FROM report_records WHERE security_code IS NOT NULL""")
     parent = {}
 
