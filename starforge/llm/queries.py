@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm.language import fit_languages, identify_language
+from starforge.llm.near_duplicates import near_duplicate_classes
 from starforge.llm.quality import fit_quality, score_quality
 from starforge.llm.sampling import fold
 from starforge.llm.secrets import BASE_RULES, scan_versions
@@ -46,3 +47,8 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(base))).cast("binary"), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Give every document the id of its class of near duplicates."""
+    return near_duplicate_classes(_table(spark, tables_dir, "documents"))
