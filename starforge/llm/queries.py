@@ -2,20 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.llm.contamination import find_items
 from starforge.llm.language import fit_languages, identify_language
 from starforge.llm.near_duplicates import near_duplicate_classes
+from starforge.llm.personal_data import find_personal_data
 from starforge.llm.quality import fit_quality, score_quality
 from starforge.llm.sampling import fold
 from starforge.llm.secrets import BASE_RULES, scan_versions
+from starforge.llm.semi_markov import KINDS
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def _span_report(found: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """Counts by kind and a digest of the ``base`` spans, and all ``spans`` as ``kind:start:end``."""
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, kinds), F.sha2(listed("base").cast("binary"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document's quality, learning from four fifths of the labelled ones."""
     docs = _table(spark, tables_dir, "documents")
@@ -35,20 +52,20 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find secrets in every document: counts and a digest of the base kinds, and all spans."""
     found = scan_versions(_table(spark, tables_dir, "documents").select("doc_id", "text"), "text")
-    base = [rule[0] for rule in BASE_RULES]
-    of_kind = {kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long") for kind in base}
-
-    def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-
-    return found.select(
-        "doc_id",
-        *[of_kind[kind].alias(f"n_{kind}") for kind in base],
-        F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(base))).cast("binary"), 256).alias("base_sha256"),
-        listed(F.col("spans")).alias("spans"),
-    )
+    kinds = [rule[0] for rule in BASE_RULES]
+    return _span_report(found.withColumn("base", F.filter("spans", lambda s: s["kind"].isin(kinds))), kinds)
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Give every document the id of its class of near duplicates."""
     return near_duplicate_classes(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List the benchmark items that each document holds, whole or slightly edited."""
+    return find_items(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find personal data in every document: counts and a digest of the usual notations, and all spans."""
+    return _span_report(find_personal_data(_table(spark, tables_dir, "documents")), KINDS)
