@@ -16,6 +16,9 @@ from starforge.llm.sampling import fold
 from starforge.llm.secrets import BASE_RULES, scan_versions
 from starforge.llm.semi_markov import KINDS
 
+from starforge.llm.pieces import Vocabulary
+from starforge.llm.tokenization import decode_documents, default_vocabulary, encode_documents
+
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -69,3 +72,11 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find personal data in every document: counts and a digest of the usual notations, and all spans."""
     return _span_report(find_personal_data(_table(spark, tables_dir, "documents")), KINDS)
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document, and decode it again: its ids, and the length and digest of the text they give."""
+    vocabulary = Vocabulary.load(default_vocabulary())
+    encoded = encode_documents(_table(spark, tables_dir, "documents"), vocabulary).withColumn("row", F.struct("doc_id", "ids"))
+    decoded = decode_documents(encoded, vocabulary, key="row")
+    return decoded.select("row.doc_id", F.size("row.ids").alias("n_pieces"), "row.ids", F.char_length("text").alias("decoded_chars"), F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
