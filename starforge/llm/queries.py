@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starforge.llm.contamination import find_items
 from starforge.llm.language import fit_languages, identify_language
+from starforge.llm.language_model import fit_words, score_texts
 from starforge.llm.near_duplicates import near_duplicate_classes
 from starforge.llm.personal_data import find_personal_data
 from starforge.llm.quality import fit_quality, score_quality
@@ -80,3 +81,12 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     encoded = encode_documents(_table(spark, tables_dir, "documents"), vocabulary).withColumn("row", F.struct("doc_id", "ids"))
     decoded = decode_documents(encoded, vocabulary, key="row")
     return decoded.select("row.doc_id", F.size("row.ids").alias("n_pieces"), "row.ids", F.char_length("text").alias("decoded_chars"), F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document under a word model of nine tenths of them."""
+    docs = _table(spark, tables_dir, "documents")
+    fold_of = fold(F.col("doc_id"), 10)
+    model, counts = fit_words(docs.where(fold_of != 0))
+    scored = score_texts(docs, model, counts)
+    return scored.select("doc_id", (fold_of == 0).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
