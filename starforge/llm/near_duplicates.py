@@ -107,7 +107,6 @@ def _candidates(signed: DataFrame) -> DataFrame:
         F.array_distinct(
             F.array(
                 F.max(F.struct("company", "node"))["node"],
-                *[F.min(F.struct(F.xxhash64("node", F.lit(order)).alias("by"), "node"))["node"] for order in range(3)],
                 F.min("node"),
                 F.max("node"),
             )
