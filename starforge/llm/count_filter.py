@@ -45,8 +45,11 @@ def build_segment(items: np.ndarray, counts: np.ndarray) -> bytes:
 
 
 class CountFilter:
-    def __init__(self, segments: dict[int, bytes], count: int) -> None:
-        parts = [np.frombuffer(segments.get(i, bytes(8)), np.uint8) for i in range(count)]
+    """Segments by the ``leading`` bits of their items."""
+
+    def __init__(self, segments: dict[int, bytes], leading: int) -> None:
+        self.leading = leading
+        parts = [np.frombuffer(segments.get(i, bytes(8)), np.uint8) for i in range(1 << leading)]
         self.sizes = np.array([len(p) for p in parts], np.int64)
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.data = np.concatenate(parts)
@@ -54,7 +57,7 @@ class CountFilter:
     def levels(self, items: np.ndarray) -> np.ndarray:
         """The level of each item, 0 for one that was never put in."""
         found = np.zeros(len(items), np.int64)
-        segment = (items % np.uint64(len(self.sizes))).astype(np.int64)
+        segment = (items >> np.uint64(64 - self.leading)).astype(np.int64)
         start, bits = self.starts[segment] * 8, self.sizes[segment] * 8
         live = np.arange(len(items))
         level = 1

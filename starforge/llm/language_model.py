@@ -105,7 +105,8 @@ def fit_words(docs: DataFrame, text: str = "text") -> tuple[WordModel, DataFrame
     order = np.argsort(items)
 
     least = max(1, tokens // KEPT)
-    segments = 16 + tokens // 400_000
+    # A segment is named by the leading bits of its items, which keeps sorted items together in the shuffle.
+    leading = max(4, (tokens // 300_000).bit_length())
     pairs = _count(docs, text, True).withColumn("word", F.lit(False))
     found = exact.withColumn("word", F.lit(True)).unionByName(pairs)
 
@@ -115,12 +116,11 @@ def fit_words(docs: DataFrame, text: str = "text") -> tuple[WordModel, DataFrame
         (a, na), (b, nb) = _summed(items[word], n[word]), _summed(items[~word], n[~word])
         # A pair seen once says no more than its words do.
         a, na, b, nb = a[na >= least], na[na >= least], b[nb >= max(2, least)], nb[nb >= max(2, least)]
-        return pa.table({"segment": pa.array([key[0].as_py()], pa.int64()), "bits": [build_segment(np.r_[a, b], np.r_[na, nb])]})
+        return pa.table({"segment": pa.array([key[0].as_py()], pa.int32()), "bits": [build_segment(np.r_[a, b], np.r_[na, nb])]})
 
-    # The unsigned remainder, as the filter takes it.
-    place = F.pmod(F.pmod("item", F.lit(segments)) + F.when(F.col("item") < 0, F.lit((1 << 64) % segments)).otherwise(0), F.lit(segments))
-    built = found.withColumn("segment", place.cast("long")).groupBy("segment").applyInArrow(build, "segment long, bits binary")
-    counts = CountFilter({row.segment: bytes(row.bits) for row in built.toLocalIterator()}, segments)
+    segment = F.shiftrightunsigned("item", 64 - leading).cast("int")
+    built = found.withColumn("segment", segment).groupBy("segment").applyInArrow(build, "segment int, bits binary")
+    counts = CountFilter({row.segment: bytes(row.bits) for row in built.collect()}, leading)
     unseen = max(once, 1) / max(tokens, 2)
     return WordModel(counts, items[order], common.column("n").to_numpy()[order], tokens, types, float(weighed), min(unseen, 0.5)), exact
 
