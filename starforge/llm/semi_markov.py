@@ -30,7 +30,8 @@ def features(span: str) -> list[str]:
     """What a span looks like as a whole; nothing for spans that can be no entity."""
     if "@" in span or "at" in span:
         if _ADDRESS.fullmatch(span):
-            return ["address", "address:" + ("plain" if " " not in span and "(" not in span and "[" not in span else "spelled")]
+            ending = len(re.split("[^A-Za-z0-9]+", span)[-1])
+            return ["address", f"ending:{min(ending, 5)}", "spelled" if " " in span or "(" in span or "[" in span else "plain"]
         return []
     if not _NUMBER.fullmatch(span) or not span[-1].isdigit():
         return []
@@ -41,8 +42,9 @@ def features(span: str) -> list[str]:
     marks = "".join(sorted(set(re.sub("[0-9]", "", span))))
     shape = "-".join(str(len(g)) for g in groups) if len(groups) > 1 else "one"
     out = [f"digits:{len(digits)}", f"marks:{marks}", f"shape:{shape if len(groups) < 6 else 'many'}"]
+    out.append(f"form:{marks}:{shape}:{len(digits)}")
     if span[0] == "+":
-        out.append("plus")
+        out.append(f"plus:{8 <= len(digits) <= 15}")
     if len(digits) >= 13:
         out.append(f"luhn:{luhn(digits)}")
     if marks == "." and len(groups) == 4:
