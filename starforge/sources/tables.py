@@ -51,11 +51,15 @@ def qualified_name(spark: SparkSession, name: str) -> str:
 def register_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Declare ``name`` as an external Parquet table over ``path``, replacing any earlier declaration.
 
-    Dropping an external table keeps its files. The column list is taken from
-    the written data, so the declaration always matches what is stored.
+    Dropping an external table keeps its files. A managed table of that name
+    owns its files and would lose them, so it is an error. The column list is
+    taken from the written data, so the declaration always matches what is
+    stored.
     """
     columns = schema_ddl(spark.read.parquet(path))
     name = qualified_name(spark, name)
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
+        raise ValueError(f"{name} is a managed table; drop or rename it before declaring one over {path}")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"CREATE TABLE {name} ({columns}) USING PARQUET LOCATION '{path}'")
     spark.catalog.refreshTable(name)
@@ -135,9 +139,9 @@ class TableStore:
         names = dict.fromkeys(c["table"] for c in self.commits() if c["table"].startswith(prefix))
         return [t for t in names if self.paths(t)]
 
-    def batch_seen(self, batch: str) -> bool:
-        """Whether any write of ``batch`` was committed, in any table."""
-        return any(c["batch"] == batch for c in self.commits())
+    def batch_seen(self, batch: str, prefix: str) -> bool:
+        """Whether any write of ``batch`` was committed to a table whose name starts with ``prefix``."""
+        return any(c["batch"] == batch and c["table"].startswith(prefix) for c in self.commits())
 
     def replace_parts(self, df: DataFrame, part_col: str, prefix: str, batch: str | None = None) -> list[str]:
         """Write ``df`` split by ``part_col`` in one job, then switch table ``<prefix><part>`` of every part written.

@@ -1,158 +1,61 @@
-"""Credit-report XML on Spark.
-
-Each ``<Informe>`` record is parsed on its own with ``from_xml`` and one
-declared all-text schema, so values are never inferred (``'007'`` stays
-``'007'``), a malformed record only marks itself as corrupt, and every record
-is parsed exactly once in the JVM.
+"""Credit-report XML files on Spark.
 
 Files are split into records by Spark's splittable text reader, using the
 record's start tag as the line separator; the record's position in its file is
 rebuilt from the file split it came from (see :mod:`starforge.sources.positions`),
 so big files are read in parallel and their contents are never shuffled.
+
+What is read from a record is a map from columns to elements and attributes
+(see :mod:`starforge.sources.elements`). A malformed record only sets itself
+aside.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from starforge.functions.columns import normalize_id, parse_integer
+from starforge.sources.elements import Fields, read_elements
 from starforge.sources.positions import with_file_positions
 
-CORRUPT = "_corrupt_record"
-
-# Attributes of the record element, in the order of the scanned output.
-RECORD_ATTRIBUTES = [
-    ("codSeguridad", "security_code"),
-    ("fechaConsulta", "consulted_at"),
-    ("identificacionDigitada", "typed_id"),
-    ("apellidoDigitado", "typed_surname"),
-    ("respuesta", "response_code"),
-    ("tipoIdDigitado", "id_type"),
-]
-PERSON_ATTRIBUTES = ["nombres", "primerApellido", "segundoApellido", "nombreCompleto", "rut", "validada"]
-IDENTIFICATION_ATTRIBUTES = ["ciudad", "departamento", "numero", "estado", "fechaExpedicion"]
-AGE_ATTRIBUTES = ["min", "max"]
-
-
-def _text_struct(names: list[str], value: bool = False) -> T.StructType:
-    fields = [T.StructField("_VALUE", T.StringType())] if value else []
-    return T.StructType(fields + [T.StructField(f"_{n}", T.StringType()) for n in names])
-
-
-# Repeatable children are arrays so that the first one in document order is kept.
-REPORT_SCHEMA = T.StructType(
-    [T.StructField(f"_{a}", T.StringType()) for a, _ in RECORD_ATTRIBUTES]
-    + [
-        T.StructField(
-            "NaturalNacional",
-            T.ArrayType(
-                T.StructType(
-                    [T.StructField(f"_{n}", T.StringType()) for n in PERSON_ATTRIBUTES]
-                    + [
-                        T.StructField("Identificacion", T.ArrayType(_text_struct(IDENTIFICATION_ATTRIBUTES))),
-                        T.StructField("Edad", T.ArrayType(_text_struct(AGE_ATTRIBUTES, value=True))),
-                    ]
-                )
-            ),
-        ),
-        T.StructField(CORRUPT, T.StringType()),
-    ]
-)
-
-
-def _options(strict: bool) -> dict[str, str]:
-    return {
-        "mode": "FAILFAST" if strict else "PERMISSIVE",
-        "columnNameOfCorruptRecord": CORRUPT,
-        "ignoreSurroundingSpaces": "false",
-        "attributePrefix": "_",
-        "valueTag": "_VALUE",
-    }
-
-
-def parse_reports(df: DataFrame, xml_col: str = "xml", out: str = "report", strict: bool = False) -> DataFrame:
-    """Add ``out``: the record parsed into ``REPORT_SCHEMA``, NULL when it is not well formed.
-
-    With ``strict`` the first malformed record fails the job.
-    """
-    parsed = F.from_xml(F.col(xml_col), REPORT_SCHEMA, _options(strict))
-    return df.withColumn(out, F.when(parsed[CORRUPT].isNull(), parsed))
-
-
-def well_formed_reports(df: DataFrame, xml_col: str = "xml", out: str = "report", strict: bool = False) -> DataFrame:
-    """Only the rows whose record is well formed, with ``out`` the parsed record.
+#: The record element's own attributes.
+RECORD_FIELDS: Fields = {
+    "security_code": ("Informe", "codSeguridad"),
+    "consulted_at": ("Informe", "fechaConsulta"),
+    "typed_id": ("Informe", "identificacionDigitada"),
+    "typed_surname": ("Informe", "apellidoDigitado"),
+    "response_code": ("Informe", "respuesta"),
+    "id_type": ("Informe", "tipoIdDigitado"),
+}
+#: A flat customer row, in the project's field order.
+CUSTOMER_FIELDS: Fields = {
+    "security_code": ("Informe", "codSeguridad"),
+    "given_name": ("NaturalNacional", "nombres"),
+    "first_surname": ("NaturalNacional", "primerApellido"),
+    "second_surname": ("NaturalNacional", "segundoApellido"),
+    "city": ("Identificacion", "ciudad"),
+    "state": ("Identificacion", "departamento"),
+    "id_number": ("Identificacion", "numero"),
+    "age": ("Edad", None),
+}
+
+
+def well_formed(df: DataFrame, fields: Fields, out: str = "r", absent: str | None = "") -> DataFrame:
+    """Only the rows whose ``xml`` is well formed, with ``out`` the fields read from it.
 
     Rows are kept by exploding a zero- or one-element array rather than by a
     filter on the parsed value: a filter would be pushed below earlier
-    projections and joins and parse every record a second time.
+    projections and parse every record a second time.
     """
-    parsed = F.from_xml(F.col(xml_col), REPORT_SCHEMA, _options(strict))
-    kept = F.filter(F.array(parsed), lambda p: p[CORRUPT].isNull())
-    return df.select("*", F.explode(kept).alias(out))
-
-
-def malformed_reports(df: DataFrame, xml_col: str = "xml") -> DataFrame:
-    """Only the rows whose record is not well formed."""
-    corrupt = F.from_xml(F.col(xml_col), REPORT_SCHEMA, _options(False))[CORRUPT]
-    flagged = F.filter(F.array(corrupt), lambda c: c.isNotNull())
-    return df.select("*", F.explode(flagged).alias("__corrupt")).drop("__corrupt")
-
-
-def first_person(report: Column) -> Column:
-    return F.get(report["NaturalNacional"], 0)
-
-
-def first_identification(report: Column) -> Column:
-    """First Identificacion in document order across all person elements."""
-    return F.get(F.flatten(F.transform(report["NaturalNacional"], lambda p: F.coalesce(p["Identificacion"], F.array()))), 0)
-
+    parsed = df.withColumn("__read", read_elements(F.col("xml"), fields, absent))
+    return parsed.select("*", F.explode(F.filter(F.array("__read"), lambda r: r.isNotNull())).alias(out)).drop("__read")
 
-def first_age(report: Column) -> Column:
-    return F.get(F.flatten(F.transform(report["NaturalNacional"], lambda p: F.coalesce(p["Edad"], F.array()))), 0)
 
-
-def attribute_or_empty(element: Column, name: str) -> Column:
-    """An attribute of a present element ('' when absent); NULL when the element is absent."""
-    return F.when(element.isNotNull(), F.coalesce(element[f"_{name}"], F.lit("")))
-
-
-def element_text(element: Column) -> Column:
-    """Text of a present element ('' when empty); NULL when the element is absent."""
-    return F.when(element.isNotNull(), F.coalesce(element["_VALUE"], F.lit("")))
-
-
-def record_attributes(report: Column, absent_as_empty: bool = False) -> list[Column]:
-    """The record element's own attributes, named as the project names them."""
-    cols = []
-    for attr, name in RECORD_ATTRIBUTES:
-        v = report[f"_{attr}"]
-        if absent_as_empty:
-            v = F.when(report.isNotNull(), F.coalesce(v, F.lit("")))
-        cols.append(v.alias(name))
-    return cols
-
-
-def customer_fields(report: Column) -> list[Column]:
-    """One flat customer row per parsed record, in the project's field order.
-
-    ID numbers lose leading zeros and must be all digits; ages must be whole
-    numbers within 64 bits; anything else becomes NULL.
-    """
-    person = first_person(report)
-    ident = first_identification(report)
-    age = first_age(report)
-    return [
-        attribute_or_empty(report, "codSeguridad").alias("security_code"),
-        attribute_or_empty(person, "nombres").alias("given_name"),
-        attribute_or_empty(person, "primerApellido").alias("first_surname"),
-        attribute_or_empty(person, "segundoApellido").alias("second_surname"),
-        attribute_or_empty(ident, "ciudad").alias("city"),
-        attribute_or_empty(ident, "departamento").alias("state"),
-        normalize_id(attribute_or_empty(ident, "numero")).alias("id_number"),
-        parse_integer(element_text(age)).alias("age"),
-    ]
+def malformed(df: DataFrame) -> DataFrame:
+    """Only the rows whose ``xml`` is not well formed."""
+    parsed = df.withColumn("__read", read_elements(F.col("xml"), {"any": ("Informe", None)}))
+    return parsed.select("*", F.explode(F.filter(F.array(F.col("__read").isNull()), lambda bad: bad)).alias("__bad")).drop("__read", "__bad")
 
 
 def read_record_texts(spark: SparkSession, paths: str | list[str], row_tag: str = "Informe") -> DataFrame:
@@ -183,10 +86,10 @@ def read_record_texts(spark: SparkSession, paths: str | list[str], row_tag: str
     )
 
 
-def scan_records(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """One row per well-formed record with the record's own attributes (absent ones NULL)."""
-    parsed = well_formed_reports(read_record_texts(spark, paths), out="r")
-    return parsed.select("source_file", "record_no", *record_attributes(F.col("r")))
+def scan_records(spark: SparkSession, paths: str | list[str], fields: Fields = RECORD_FIELDS) -> DataFrame:
+    """One row per well-formed record with the texts in ``fields`` (absent ones NULL)."""
+    parsed = well_formed(read_record_texts(spark, paths), fields, absent=None)
+    return parsed.select("source_file", "record_no", *[F.col(f"r.{name}") for name in fields])
 
 
 def _strict(value: Column, raw: Column, field: str) -> Column:
@@ -202,18 +105,22 @@ def _strict(value: Column, raw: Column, field: str) -> Column:
 def ingest_customers(spark: SparkSession, paths: str | list[str], strict: bool = False) -> tuple[DataFrame, DataFrame]:
     """Read XML files into flat customer rows, and the malformed records set aside.
 
-    Returns ``(customers, quarantine)``; the quarantine holds ``source_file,
-    record_no, xml`` of every record that is not well formed. With ``strict``
-    the job fails instead: on the first malformed record, or on the first ID
-    number or age that cannot be read, naming the field.
+    ID numbers lose leading zeros and must be all digits; ages must be whole
+    numbers within 64 bits; anything else becomes NULL. Returns ``(customers,
+    quarantine)``; the quarantine holds ``source_file, record_no, xml`` of every
+    record that is not well formed. With ``strict`` the job fails instead: on
+    the first malformed record, or on the first ID number or age that cannot be
+    read, naming the field.
     """
     texts = read_record_texts(spark, paths)
-    r = F.col("r")
-    fields = customer_fields(r)
     if strict:
-        ident, age = first_identification(r), first_age(r)
-        fields[6] = _strict(fields[6], attribute_or_empty(ident, "numero"), "numero").alias("id_number")
-        fields[7] = _strict(fields[7], element_text(age), "Edad").alias("age")
-    customers = well_formed_reports(texts, out="r", strict=strict).select("source_file", "record_no", *fields)
-    quarantine = malformed_reports(texts).select("source_file", "record_no", "xml")
-    return customers, quarantine
+        message = F.concat(F.lit("malformed record "), F.col("record_no").cast("string"), F.lit(" in "), F.col("source_file"))
+        read = read_elements(F.col("xml"), CUSTOMER_FIELDS)
+        parsed = texts.withColumn("r", read).withColumn("r", F.when(F.col("r").isNull(), F.raise_error(message)).otherwise(F.col("r")))
+    else:
+        parsed = well_formed(texts, CUSTOMER_FIELDS)
+    typed = {"id_number": normalize_id(F.col("r.id_number")), "age": parse_integer(F.col("r.age"))}
+    if strict:
+        typed = {name: _strict(value, F.col(f"r.{name}"), "numero" if name == "id_number" else "Edad") for name, value in typed.items()}
+    customers = parsed.select("source_file", "record_no", *[typed.get(name, F.col(f"r.{name}")).alias(name) for name in CUSTOMER_FIELDS])
+    return customers, malformed(texts).select("source_file", "record_no", "xml")

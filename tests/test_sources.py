@@ -5,8 +5,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from starforge.sources.csv import ingest_sales_lines, read_lines, scan_sales_lines
-from starforge.sources.xml import ingest_customers, parse_reports, read_record_texts, scan_records
+from starforge.sources.csv import ingest_sales_lines, read_lines, scan_sales_lines, split_fields
+from starforge.sources.elements import read_elements
+from starforge.sources.xml import ingest_customers, read_record_texts, scan_records
 
 # Invented credit reports: a repeated child, an absent attribute, a truncated record, entities.
 RECORDS = [
@@ -51,10 +52,42 @@ def test_strict_ingest_names_the_field(spark, scratch_dir):
         customers.collect()
 
 
-def test_parse_reports_marks_malformed(spark):
-    df = spark.createDataFrame([(x,) for x in RECORDS], "xml string")
-    flags = [r[0] for r in parse_reports(df).select(F.col("report").isNotNull()).collect()]
-    assert flags == [True, False, True, True]
+def test_elements_are_read_at_any_depth_and_junk_is_malformed(spark):
+    texts = {
+        '<a><b><c x="1">4<!-- note -->5</c></b><c x="2">6</c></a>': ["1", "45", None],
+        "<a><c/></a>": ["", "", None],
+        "<a><d y=' &lt;&#233; '/></a>": [None, None, " <é "],
+        "<a/>junk": None,
+        "<a/><b/>": None,
+        "<a></b></a>": None,
+        "<a": None,
+        "": None,
+    }
+    fields = {"x": ("c", "x"), "text": ("c", None), "y": ("d", "y")}
+    df = spark.createDataFrame([(t,) for t in [*texts, None]], "xml string").select("xml", read_elements(F.col("xml"), fields).alias("r"))
+    found = {r.xml: r.r and list(r.r) for r in df.collect()}
+    assert found == {**texts, None: None}
+
+
+def test_fields_with_quotes_anywhere(spark):
+    lines = {
+        'ab "c,d" e,2': ['ab "c,d" e', "2"],
+        '1,"never, closed': ["1", '"never, closed'],
+        '"a ""b"", c",,"" ': ['a "b", c', None, '"" '],
+        '"a" b "c",1': ['"a" b "c"', "1"],
+        f'"{"x," * 100_000}",1': ["x," * 100_000, "1"],
+    }
+    df = spark.createDataFrame([(t,) for t in lines], "line string").select("line", split_fields(F.col("line")).alias("fields"))
+    assert {r.line: r.fields for r in df.collect()} == lines
+
+
+def test_other_headers_are_bound_by_a_given_map(spark):
+    # Invented file with other column names.
+    rows = [("f.csv", 1, "Cedula,Total"), ("f.csv", 2, "7,1.5"), ("f.csv", 3, "8")]
+    df = spark.createDataFrame(rows, "source_file string, line_no int, line string")
+    accepted, bad = ingest_sales_lines(df, header=[("TOTAL", "total"), ("CEDULA", "id_number")])
+    assert [tuple(r) for r in accepted.collect()] == [("f.csv", 2, "1.5", "7")]
+    assert [r.reason for r in bad.collect()] == ["too few fields: 1"]
 
 
 # Invented sales lines: BOM, CR endings, quoted commas and quotes, a leading empty field,

@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from starforge.sources.tables import TableStore, register_table
@@ -65,3 +66,12 @@ def test_compact_then_declare_and_append_once(spark, scratch_dir):
     store.append("fact", spark.range(4), "b2")
     assert store.read("fact").count() == 7
     spark.sql("DROP TABLE made_up_compacted")
+
+
+def test_declaring_over_a_managed_table_keeps_its_files(spark, scratch_dir):
+    spark.range(4).write.mode("overwrite").saveAsTable("owned_table")
+    path = os.path.join(scratch_dir, "other")
+    spark.range(2).write.parquet(path)
+    with pytest.raises(ValueError, match="managed"):
+        register_table(spark, "owned_table", path)
+    assert spark.table("owned_table").count() == 4
