@@ -19,14 +19,14 @@ from pyspark.sql import functions as F
 from starforge.session import materialize
 
 
-def bipartite_components(nodes: DataFrame, edges: DataFrame, node: str, via: str, max_rounds: int = 100) -> DataFrame:
+def bipartite_components(nodes: DataFrame, edges: DataFrame, node: str, via: str) -> DataFrame:
     """``node, component``: the smallest ``node`` value reachable through shared ``via`` values.
 
     ``nodes`` holds every node once (isolated ones too); ``edges`` holds
     distinct ``(node, via)`` pairs.
     """
     labels = materialize(nodes.select(node, F.col(node).alias("label")))
-    for _ in range(max_rounds):
+    while True:
         via_label = edges.join(labels, node).groupBy(via).agg(F.min("label").alias("label"))
         offered = edges.join(via_label, via).groupBy(node).agg(F.min("label").alias("offered"))
         stepped = labels.join(offered, node, "left").select(
@@ -43,4 +43,3 @@ def bipartite_components(nodes: DataFrame, edges: DataFrame, node: str, via: str
         labels = updated.select(node, "label")
         if updated.where(F.col("label") < F.col("before")).limit(1).count() == 0:
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starforge.session import materialize
+
 
 def heavy_hitters(df: DataFrame, column: str, share: float, counters: int = 2000, slack: float = 1.0) -> DataFrame:
     """Keys holding at least ``share`` of the rows, with estimated counts, in one pass.
@@ -51,7 +53,8 @@ def heavy_hitters(df: DataFrame, column: str, share: float, counters: int = 2000
         yield pd.concat([out, total], ignore_index=True)
 
     partial = df.select(column).mapInPandas(summarize, schema)
-    merged = partial.groupBy("key", "is_total").agg(F.sum("cnt").alias("cnt"))
+    # The merged summary is small and read three times below; the data is read once.
+    merged = materialize(partial.groupBy("key", "is_total").agg(F.sum("cnt").alias("cnt")))
     totals = merged.where("is_total").agg(F.coalesce(F.sum("cnt"), F.lit(0)).alias("rows"))
     keys = merged.where(~F.col("is_total"))
     # The final reduction subtracts the (counters+1)-th largest merged count.
@@ -68,12 +71,19 @@ def heavy_hitters(df: DataFrame, column: str, share: float, counters: int = 2000
     )
 
 
-def keep_with_probability(row_id: list, fraction: float, seed: int) -> F.Column:
-    """True for a repeatable pseudo-random ``fraction`` of rows, decided by the row's identity alone.
+def repeatable_sample(df: DataFrame, fraction: float, seed: int, block: int = 100_000) -> DataFrame:
+    """Keep each row with probability ``fraction``, decided by its values and ``seed`` alone.
 
-    The decision hashes ``row_id`` (for a Parquet table, file path and row
-    index) with ``seed``, so it does not depend on how the input is split.
+    Equal rows are numbered, and each copy is decided on its own. How the table
+    is split into files or partitions does not matter.
     """
-    h = F.xxhash64(F.lit(seed), *row_id)
-    u = (h.bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))).cast("double") / F.lit(float(2**63))
-    return u < F.lit(fraction)
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    # Copies are numbered in blocks, so that a row repeated very often needs no long array.
+    blocks = counted.withColumn("__from", F.explode(F.sequence(F.lit(0), F.col("__copies") - 1, F.lit(block))))
+    numbers = F.sequence(F.col("__from"), F.least(F.col("__copies"), F.col("__from") + block) - 1)
+
+    def kept(copy: F.Column) -> F.Column:
+        hashed = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns], copy)
+        return hashed.bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)).cast("double") < F.lit(fraction * 2.0**63)
+
+    return blocks.select(*df.columns, F.explode(F.filter(numbers, kept)).alias("__copy")).drop("__copy")

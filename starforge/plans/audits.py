@@ -242,10 +242,12 @@ def price_outlier_flags(spark: SparkSession, folder: str, factor: int = 10) -> D
         "source_file", "line_no", "product_name", parse_unit_price("unit_price").alias("unit_price")
     ).where(F.col("product_name").isNotNull() & F.col("unit_price").isNotNull())
     medians = lower_median(sales, "product_name", "unit_price").withColumnRenamed("median", "median_price")
-    flagged = sales.join(medians, "product_name").where(
+    # Each distinct price is judged once; only sales at an outlying price meet their product again.
+    prices = sales.select("product_name", "unit_price").distinct().join(medians, "product_name")
+    outlying = prices.where(
         (F.col("unit_price") > F.col("median_price") * factor) | (F.col("unit_price") * factor < F.col("median_price"))
     )
-    return flagged.select(
+    return sales.join(outlying, ["product_name", "unit_price"]).select(
         "source_file", "line_no", "product_name", "unit_price", F.col("median_price").cast(PRICE_TYPE).alias("median_price")
     ).dropDuplicates(["source_file", "line_no"])
 

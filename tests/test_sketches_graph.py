@@ -6,7 +6,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from starforge.operators.graph import bipartite_components
-from starforge.operators.sketches import heavy_hitters, keep_with_probability
+from starforge.operators.sketches import heavy_hitters, repeatable_sample
 
 
 def test_heavy_hitters_bounds(spark):
@@ -26,12 +26,13 @@ def test_heavy_hitters_bounds(spark):
         assert exact[k] - n / 201 <= est <= exact[k]
 
 
-def test_sample_ignores_partitioning(spark):
-    df = spark.range(20000).withColumn("f", F.lit("x"))
-    pick = keep_with_probability([F.col("f"), F.col("id")], 0.01, 42)
-    a = sorted(r["id"] for r in df.repartition(3).where(pick).collect())
-    b = sorted(r["id"] for r in df.repartition(11).where(pick).collect())
-    assert a == b and 120 <= len(a) <= 280
+def test_sample_depends_on_values_only(spark, scratch_dir):
+    df = spark.range(20000).select((F.col("id") % 7000).alias("v"), F.when(F.col("id") % 3 > 0, F.lit("x")).alias("f"))
+    samples = []
+    for files in (1, 5):
+        df.repartition(files).write.parquet(f"{scratch_dir}/{files}")
+        samples.append(sorted(map(tuple, repeatable_sample(spark.read.parquet(f"{scratch_dir}/{files}"), 0.01, 42, block=2).collect()), key=str))
+    assert samples[0] == samples[1] and 140 <= len(samples[0]) <= 260
 
 
 def test_components_match_union_find(spark):
@@ -75,6 +76,6 @@ def test_long_chain_converges(spark):
     got = bipartite_components(
         spark.createDataFrame([(n,) for n in reversed(nodes)], "node string"),
         spark.createDataFrame(edges, "node string, via string"),
-        "node", "via", max_rounds=40,
+        "node", "via",
     )
     assert {r["component"] for r in got.collect()} == {"c0000"}
