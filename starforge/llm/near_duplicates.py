@@ -30,6 +30,8 @@ from starforge.session import materialize
 WORDS, SIMILARITY = 5, 0.8
 #: Texts with similarity 0.8 share none of 25 bands of 5 with probability 5e-5.
 BANDS, ROWS = 25, 5
+#: Words of 64 bits in the map of nodes that have a candidate partner: a few MB at any number of documents.
+MAP_WORDS = 1 << 18
 #: A pair of similarity 0.8 has a lower estimate from the signature with probability 1e-5.
 LEAST_ESTIMATE = 0.62
 
@@ -119,12 +121,23 @@ def _candidates(signed: DataFrame) -> DataFrame:
     return estimated.where(F.col("estimate") >= LEAST_ESTIMATE)
 
 
+def _likely_in(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``rows`` whose node is in ``wanted``, and a few others, found without a shuffle of ``rows``.
+
+    Every wanted node sets one bit of a map of fixed size, which is all that tasks are sent.
+    """
+    code = F.xxhash64("node")
+    word, bit = F.pmod(code, F.lit(MAP_WORDS)), F.pmod(F.shiftright(code, 32), F.lit(64)).cast("int")
+    bits = wanted.groupBy(word.alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
+    return rows.withColumn("word", word).join(F.broadcast(bits), "word").where(F.bit_get("bits", bit) == 1).select(*rows.columns)
+
+
 def _links(nodes: DataFrame) -> DataFrame:
     """``node, component`` of every node with a near duplicate; ``nodes`` has a row per text or more, as ``node, text``."""
     signed = materialize(nodes.mapInArrow(_sign, "node binary, bands array<bigint>, signature binary").dropDuplicates(["node"]))
     pairs = materialize(_candidates(signed))
-    ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    texts = materialize(nodes.join(ends, "node", "left_semi").dropDuplicates(["node"]))
+    ends = materialize(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct())
+    texts = materialize(_likely_in(nodes, ends).join(ends, "node", "left_semi").dropDuplicates(["node"]))
 
     def checked(some: DataFrame) -> DataFrame:
         side = lambda end: texts.select(F.col("node").alias(end), F.col("text").alias(f"t{end}"))
