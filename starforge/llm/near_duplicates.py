@@ -137,7 +137,8 @@ def _links(nodes: DataFrame) -> DataFrame:
     signed = materialize(nodes.mapInArrow(_sign, "node binary, bands array<bigint>, signature binary").dropDuplicates(["node"]))
     pairs = materialize(_candidates(signed))
     ends = materialize(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct())
-    texts = materialize(_likely_in(nodes, ends).join(ends, "node", "left_semi").dropDuplicates(["node"]))
+    # Not a semi join: the optimizer would move it ahead of the map and shuffle every text.
+    texts = materialize(_likely_in(nodes, ends).join(ends, "node").dropDuplicates(["node"]))
 
     def checked(some: DataFrame) -> DataFrame:
         side = lambda end: texts.select(F.col("node").alias(end), F.col("text").alias(f"t{end}"))
