@@ -76,11 +76,13 @@ def _headers(lines: DataFrame, header: Header) -> DataFrame:
     key = _file_key(lines)
     head = lines.where(F.col("line_no") == 1).select(F.col(key).alias("__file"), F.col("clean").alias("header"))
     names = F.transform(split_fields(F.col("header")), F.upper)
+    width = F.size(names).alias("width")
     cols = [F.array_position(names, F.lit(h.upper())).alias(f"pos_{c}") for h, c in header]
-    positioned = head.select("__file", "header", *cols)
+    positioned = head.select("__file", "header", width, *cols)
     return positioned.select(
         "__file",
         "header",
+        "width",
         *[F.when(F.col(f"pos_{c}") > 0, F.col(f"pos_{c}").cast("int")).alias(f"pos_{c}") for _, c in header],
     )
 
@@ -117,8 +119,8 @@ def missing_header_columns(lines: DataFrame, header: Header = SALES_HEADER) -> D
 def ingest_sales_lines(lines: DataFrame, check_header: bool = True, header: Header = SALES_HEADER) -> tuple[DataFrame, DataFrame]:
     """Validated sales rows and the quarantined lines, from ``source_file, line_no, line``.
 
-    A line is accepted when it has one field for each column of ``header`` and is not a repeat of
-    the header. Others go to the quarantine with ``source_file, line_no, line,
+    A line is accepted when it has as many fields as its file's header line and is not a repeat of
+    it; fields under names that ``header`` lacks are ignored. Others go to the quarantine with ``source_file, line_no, line,
     reason``. With ``check_header`` a file whose header lacks a sales column
     fails the load before any row is produced (a small job over header lines only).
     """
@@ -130,8 +132,8 @@ def ingest_sales_lines(lines: DataFrame, check_header: bool = True, header: Head
     n = F.size(F.col("fields"))
     reason = (
         F.when(F.col("clean") == F.col("header"), F.lit("repeated header"))
-        .when(n < len(header), F.concat(F.lit("too few fields: "), n.cast("string")))
-        .when(n > len(header), F.concat(F.lit("too many fields: "), n.cast("string")))
+        .when(n < F.col("width"), F.concat(F.lit("too few fields: "), n.cast("string")))
+        .when(n > F.col("width"), F.concat(F.lit("too many fields: "), n.cast("string")))
     )
     b = b.withColumn("reason", reason)
     accepted = b.where(F.col("reason").isNull()).select("source_file", "line_no", *_bind(F.col("fields"), header))

@@ -52,6 +52,17 @@ def well_formed(df: DataFrame, fields: Fields, out: str = "r", absent: str | Non
     return parsed.select("*", F.explode(F.filter(F.array("__read"), lambda r: r.isNotNull())).alias(out)).drop("__read")
 
 
+def flatten_records(spark: SparkSession, paths: str | list[str], row_tag: str, fields: Fields) -> tuple[DataFrame, DataFrame]:
+    """Rows with the texts in ``fields`` of every ``row_tag`` record, and the malformed records set aside.
+
+    An absent element gives NULL; an absent attribute or text of a present
+    element gives ``''``. The quarantine holds ``source_file, record_no, xml``.
+    """
+    texts = read_record_texts(spark, paths, row_tag)
+    rows = well_formed(texts, fields).select("source_file", "record_no", *[F.col(f"r.{name}") for name in fields])
+    return rows, malformed(texts).select("source_file", "record_no", "xml")
+
+
 def malformed(df: DataFrame) -> DataFrame:
     """Only the rows whose ``xml`` is not well formed."""
     parsed = df.withColumn("__read", read_elements(F.col("xml"), {"any": ("Informe", None)}))

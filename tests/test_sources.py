@@ -176,3 +176,14 @@ def test_strict_ingest_fails_on_a_malformed_record(spark, scratch_dir):
         customers.collect()
     lenient, quarantine = ingest_customers(spark, scratch_dir)
     assert lenient.count() == 1 and quarantine.count() == 1
+
+
+def test_csv_with_other_names_and_more_columns(spark, scratch_dir):
+    """A file may hold columns that nobody asked for; its own header tells how many fields a line has."""
+    from starforge.sources.csv import read_sales_files
+
+    with open(f"{scratch_dir}/a.csv", "w", encoding="utf-8") as out:
+        out.write("Cantidad,Nota,CLIENTE\n2,x,7\n3,8\n")
+    read, bad = read_sales_files(spark, f"{scratch_dir}/a.csv", [("CLIENTE", "id_number"), ("CANTIDAD", "quantity")])
+    assert [tuple(r) for r in read.collect()] == [("a.csv", 2, "7", "2")]
+    assert [(r.line_no, r.reason) for r in bad.collect()] == [(3, "too few fields: 2")]
