@@ -55,8 +55,11 @@ class Vocabulary:
     def _clear(self) -> None:
         self._apart: dict[tuple[str, str], bool] = {}
         self._encoded: dict[str, bytes] = {}
-        # A line break is in no common vocabulary; splitting there too makes more words repeat.
-        self._words = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n" if not any("\n" in p for p in self.ids) else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+        # Where no piece joins letters to other signs, or holds a line break, words end there too, and more of them repeat.
+        letters = r"[^\W\d_¹²³]"
+        mixed = re.compile(f"{letters}(?!{letters})[^{SPACE}]|(?!{letters})[^{SPACE}]{letters}")
+        runs = f"[^{SPACE}\n]+" if any(mixed.search(p) for p in self.ids) else f"(?:{letters}+|(?:(?!{letters})[^{SPACE}\n])+)"
+        self._words = re.compile(f"{SPACE}*{runs}|{SPACE}+|\n" if not any("\n" in p for p in self.ids) else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
         self._texts = [p.replace(SPACE, " ").encode() for p in self.pieces]
         for value, i in enumerate(self.byte_ids):
             self._texts[i] = bytes([value])
