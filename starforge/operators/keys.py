@@ -4,7 +4,7 @@ A global ``ROW_NUMBER() OVER (ORDER BY k)`` moves every row to one task. Here
 the rows are range-partitioned on the order key and checkpointed (range bounds
 are sampled, so the partitioning must be fixed before it is used twice). The
 bucket totals form a tiny table of one row per bucket; their exclusive prefix
-(computed with array functions in one row) is broadcast back and added to a
+is broadcast back and added to a
 running total computed inside each
 partition. Every step is distributed and the only broadcast is bounded by the
 bucket count.
@@ -24,23 +24,12 @@ _VALUE = "__value"
 def _bucket_offsets(staged: DataFrame, how: str) -> DataFrame:
     """``__bucket, __offset``: the total of all earlier buckets (NULL for the first).
 
-    The per-bucket totals (one row per bucket) are gathered into one sorted
-    array and prefixed with array functions, so no window spans buckets and
-    nothing goes through the Spark driver.
+    The window runs over one row per bucket, in a single pass, never over the data.
     """
     agg = F.sum if how == "sum" else F.max
     totals = staged.groupBy(_BUCKET).agg(agg(_VALUE).alias("t"))
-    t_type = totals.schema["t"].dataType
-    gathered = totals.agg(F.array_sort(F.collect_list(F.struct(_BUCKET, "t"))).alias("s"))
-
-    def before(i: Column) -> Column:
-        earlier = F.slice(F.col("s"), 1, i)
-        if how == "sum":
-            return F.when(i > 0, F.aggregate(earlier, F.lit(0).cast(t_type), lambda acc, e: acc + F.coalesce(e["t"], F.lit(0).cast(t_type))))
-        return F.aggregate(earlier, F.lit(None).cast(t_type), lambda acc, e: F.greatest(acc, e["t"]))
-
-    prefixed = F.transform(F.col("s"), lambda e, i: F.struct(e[_BUCKET].alias(_BUCKET), before(i).alias("__offset")))
-    return gathered.select(F.inline(prefixed))
+    earlier = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    return totals.select(_BUCKET, agg("t").over(earlier).alias("__offset"))
 
 
 def running_total(
