@@ -12,6 +12,9 @@ pairs. The steps are:
    from, where there is one.
 4. Pairs are checked on the whole texts. The likeliest partner of each node goes
    first; of the other pairs only those between different classes need a check.
+5. Members that met and are still in different classes are all compared with each
+   other, a block against a block: first by signature, and what may be similar by
+   whole sets of shingles. So no link depends on the choice of leaders.
 """
 
 from __future__ import annotations
@@ -34,6 +37,8 @@ BANDS, ROWS = 25, 5
 MAP_WORDS = 1 << 18
 #: A pair of similarity 0.8 has a lower estimate from the signature with probability 1e-5.
 LEAST_ESTIMATE = 0.62
+#: Members are compared in blocks of so much weight: a unit for each shingle and ``TEXT_WEIGHT`` for each text.
+BLOCK_WEIGHT, TEXT_WEIGHT = 400_000, 400
 
 
 def _shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -76,6 +81,61 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield part.select(["a", "b"]).filter(pa.array(shared >= SIMILARITY * np.maximum(union, 1)))
 
 
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's distinct shingles as bytes."""
+    for part in slices(batches, "text"):
+        owner, found = _shingles(part.column("text"))
+        cuts = np.searchsorted(owner, np.arange(part.num_rows + 1))
+        yield pa.RecordBatch.from_arrays([part.column("node"), pa.array([found[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())], ["node", "shingles"])
+
+
+def _apart(table: pa.Table) -> np.ndarray:
+    """Which two rows are in different classes."""
+    codes = table.column("component").combine_chunks().dictionary_encode().indices.to_numpy()
+    return codes[:, None] != codes
+
+
+def _promising(table: pa.Table) -> pa.Table:
+    """The members whose signature is like that of a member of another class."""
+    signatures = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(table.num_rows, -1).T
+    same = np.zeros((table.num_rows, table.num_rows), np.uint8)
+    for coordinate in signatures:
+        same += coordinate[:, None] == coordinate
+    found = (same >= LEAST_ESTIMATE * len(signatures)) & _apart(table)
+    return table.select(["leader", "node"]).filter(pa.array(found.any(axis=1)))
+
+
+def _joined(table: pa.Table) -> pa.Table:
+    """Links that join all similar members of different classes: no more links than members."""
+    rows, sets = table.num_rows, table.column("shingles").to_pylist()
+    sizes = np.array([len(s) // 8 for s in sets])
+    _, column, times = np.unique(np.frombuffer(b"".join(sets), np.uint64), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(rows), sizes)[times[column] > 1]
+    column = (np.cumsum(times > 1) - 1)[column[times[column] > 1]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared = np.zeros((rows, rows), np.float32)
+    for first in range(0, int(column.max(initial=-1)) + 1, 4096):
+        a, b = np.searchsorted(column, [first, first + 4096])
+        holds = np.zeros((rows, int(column[b - 1]) - first + 1), np.float32)
+        holds[owner[a:b], column[a:b] - first] = 1
+        shared += holds @ holds.T
+    similar = (shared >= SIMILARITY * (sizes[:, None] + sizes - shared.astype(np.float64))) & _apart(table)
+    links, new = [], similar.any(axis=1)
+    for start in np.flatnonzero(new):
+        reached = [start] if new[start] else []
+        new[start] = False
+        while reached:
+            at = reached.pop()
+            for other in np.flatnonzero(similar[at] & new):
+                new[other] = False
+                reached.append(other)
+                links.append((at, other))
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    node = table.column("node").combine_chunks()
+    return pa.table({"a": node.take(pa.array(a)), "b": node.take(pa.array(b))})
+
+
 def _node(text: Column) -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit("")).cast("binary")))
 
@@ -99,8 +159,8 @@ def components(edges: DataFrame) -> DataFrame:
             return labels.withColumnRenamed("label", "component")
 
 
-def _candidates(signed: DataFrame) -> DataFrame:
-    """``a, b, estimate``: each pair of a band's member and one of its leaders once."""
+def _meetings(signed: DataFrame) -> DataFrame:
+    """``node, n, leaders``: a row for each band that a node shares with others, ``n`` nodes in all; the first leader has the most company."""
     met = signed.select("node", F.explode("bands").alias("band"))
     company = met.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = materialize(met.join(company, "band"))
@@ -114,13 +174,38 @@ def _candidates(signed: DataFrame) -> DataFrame:
             )
         ).alias("leaders")
     )
-    pairs = shared.select("band", "node").join(leaders, "band").select("node", F.explode("leaders").alias("leader")).where("node != leader")
+    return shared.join(leaders, "band").select("node", "n", "leaders")
+
+
+def _candidates(signed: DataFrame, meetings: DataFrame) -> DataFrame:
+    """``a, b, estimate``: each pair of a band's member and one of its leaders once."""
+    pairs = meetings.select("node", F.explode("leaders").alias("leader")).where("node != leader")
     pairs = pairs.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
     side = lambda end: signed.select(F.col("node").alias(end), F.col("signature").alias(f"s{end}"))
     estimated = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "sa", "sb").mapInArrow(_estimate, "a binary, b binary, estimate double")
     return estimated.where(F.col("estimate") >= LEAST_ESTIMATE)
 
 
+def _jobs(members: DataFrame) -> DataFrame:
+    """``leader, node, component, job``: any two ``members`` (these columns and ``weight``) of one leader and different classes share a job.
+
+    A job has two blocks of a leader's members. A class too large for one block
+    has blocks of its own, which are not compared with each other; all other
+    classes are mixed.
+    """
+    classes = members.groupBy("leader", "component").agg(F.sum("weight").alias("weight"))
+    classes = classes.withColumn("part", F.when(F.col("weight") > BLOCK_WEIGHT, F.col("component")).otherwise(F.lit(b"")))
+    parts = classes.groupBy("leader", "part").agg(F.ceil(F.sum("weight") / BLOCK_WEIGHT).alias("blocks"), F.count(F.lit(1)).alias("classes"))
+    numbered = F.transform(F.sequence(F.lit(1).cast("long"), F.col("blocks")), lambda i: F.struct(F.col("part"), i.alias("block")))
+    blocks = parts.groupBy("leader").agg(F.flatten(F.collect_list(numbered)).alias("all"), F.sum("classes").alias("classes")).where("classes > 1")
+    two = blocks.select("leader", "all", F.explode("all").alias("x")).select("leader", "x", F.size("all").alias("size"), F.explode("all").alias("y"))
+    two = two.where("size = 1 or (x < y and (x.part != y.part or x.part = X''))").withColumn("job", F.xxhash64("leader", "x", "y"))
+    wanted = two.select("leader", "job", F.explode(F.array_distinct(F.array("x", "y"))).alias("at")).select("leader", "job", "at.*")
+    placed = members.join(classes.join(parts.drop("classes"), ["leader", "part"]).drop("weight"), ["leader", "component"])
+    placed = placed.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")) + 1)
+    return placed.join(wanted, ["leader", "part", "block"]).select("leader", "node", "component", "job")
+
+
 def _likely_in(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The ``rows`` whose node is in ``wanted``, and a few others, found without a shuffle of ``rows``.
 
@@ -132,10 +217,28 @@ def _likely_in(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.withColumn("word", word).join(F.broadcast(bits), "word").where(F.bit_get("bits", bit) == 1).select(*rows.columns)
 
 
+def _remaining(nodes: DataFrame, signed: DataFrame, meetings: DataFrame, found: DataFrame) -> DataFrame:
+    """``a, b``: links between the classes in ``found``, from all members that met and not only leaders."""
+
+    def classed(members: DataFrame, weight: Column) -> DataFrame:
+        component = F.coalesce("component", "node").alias("component")
+        return materialize(members.join(found, "node", "left").select("leader", "node", component, weight.cast("long").alias("weight")))
+
+    # Each two of up to three nodes have been compared. All who share a band share its first leader.
+    members = meetings.where("n > 3").select(F.col("leaders")[0].alias("leader"), "node").distinct()
+    jobs = _jobs(classed(members, F.lit(TEXT_WEIGHT))).join(signed.select("node", "signature"), "node")
+    promising = materialize(jobs.groupBy("job").applyInArrow(_promising, "leader binary, node binary").distinct())
+    wanted = promising.select("node").distinct()
+    sets = materialize(_likely_in(nodes, wanted).join(wanted, "node").dropDuplicates(["node"]).mapInArrow(_sets, "node binary, shingles binary"))
+    weighed = promising.join(sets.select("node", (F.length("shingles") / 8 + TEXT_WEIGHT).alias("size")), "node")
+    return materialize(_jobs(classed(weighed, F.col("size"))).join(sets, "node").groupBy("job").applyInArrow(_joined, "a binary, b binary"))
+
+
 def _links(nodes: DataFrame) -> DataFrame:
     """``node, component`` of every node with a near duplicate; ``nodes`` has a row per text or more, as ``node, text``."""
     signed = materialize(nodes.mapInArrow(_sign, "node binary, bands array<bigint>, signature binary").dropDuplicates(["node"]))
-    pairs = materialize(_candidates(signed))
+    meetings = materialize(_meetings(signed))
+    pairs = materialize(_candidates(signed, meetings))
     ends = materialize(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct())
     # Not a semi join: the optimizer would move it ahead of the map and shuffle every text.
     texts = materialize(_likely_in(nodes, ends).join(ends, "node").dropDuplicates(["node"]))
@@ -151,7 +254,11 @@ def _links(nodes: DataFrame) -> DataFrame:
     at = lambda end: found.select(F.col("node").alias(end), F.col("component").alias(f"c{end}"))
     apart = pairs.join(at("a"), "a", "left").join(at("b"), "b", "left").where(~F.col("ca").eqNullSafe(F.col("cb")) | F.col("ca").isNull())
     more = materialize(checked(apart))
-    return found if more.isEmpty() else components(first.union(more))
+    if not more.isEmpty():
+        first = first.union(more)
+        found = components(first)
+    rest = _remaining(nodes, signed, meetings, found)
+    return found if rest.isEmpty() else components(first.union(rest))
 
 
 def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from starforge.llm import near_duplicates
 from starforge.llm.contamination import EDITS, ItemIndex, drop_contaminated, edit_end, find_items
 from starforge.llm.dart_minhash import dart_signatures
 from starforge.llm.language import fit_languages, identify_language
@@ -67,6 +68,26 @@ def test_near_duplicate_classes_equal_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({c for _, c in expected})
 
 
+@pytest.mark.parametrize("weight", [400_000, 60_000])
+def test_classes_of_a_large_group_without_its_original(spark, monkeypatch, weight):
+    monkeypatch.setattr(near_duplicates, "BLOCK_WEIGHT", weight)
+    original, draw, texts = prose(7, 200).split(), random.Random(4), []
+    for i in range(600):
+        words = list(original)
+        for at in draw.sample(range(200), draw.choice([2, 3, 3, 4, 4])):
+            words[at] = f"changed{draw.randrange(10**6)}"
+        texts.append((i, " ".join(words)))
+    sets = [{tuple(w[i : i + 5]) for i in range(196)} for w in (t.split() for _, t in texts)]
+    label = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if label[i] != label[j] and len(a & sets[j]) >= 0.8 * len(a | sets[j]):
+                low, high = sorted((label[i], label[j]))
+                label = [low if x == high else x for x in label]
+    assert len(set(label)) > 5
+    assert sorted(map(tuple, near_duplicate_classes(table(spark, texts)).collect())) == list(enumerate(label))
+
+
 def test_edit_distance_of_best_stretch():
     def slow(pattern, text):
         row = [0] * (len(text) + 1)
