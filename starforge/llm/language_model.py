@@ -1,9 +1,10 @@
-"""A bigram language model over words whose counts lie in one Bloom filter.
+"""A bigram language model over words whose counts lie in a Bloom filter.
 
 Words are ASCII-lower-cased and split at white space, and every text ends in an
 end mark that counts as a word. Words and word pairs are counted over the whole
-corpus by 64-bit hash. Their counts go into a filter that every task gets, and
-texts are scored by looking them up: a pair's share of its first word's count is
+corpus by 64-bit hash. All their counts go into a filter, which tasks get in
+blocks of bounded size and read one after the other. Texts are scored by looking
+words and pairs up in every block: a pair's share of its first word's count is
 mixed with the second word's own share, and words the corpus lacks share the
 probability that words seen once suggest.
 
@@ -15,21 +16,24 @@ counts, so no common word ever crowds one task.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.llm.count_filter import CountFilter, build_segment
+from starforge.llm.count_filter import CountFilter, build_segment, count_at
 from starforge.llm.texts import lower_ascii, mix, slices, span_hashes, text_bytes, words
 from starforge.session import materialize
 
 #: No more words than this can each hold that share of all tokens, so this bounds what is sent of exact counts.
 COMMON = 1 << 20
-#: The same for what goes into the filter: what is rarer than one in so many tokens is left to the smoothing.
-KEPT = 1 << 27
+#: Bytes of the filter that are sent, and held by a task, at a time.
+BLOCK_BYTES = 1 << 26
+#: Bytes of text that are scored at a time when the filter has several blocks, since each is read again for them.
+TEXT_BYTES = 1 << 23
 PAIR_SHARE = 0.2
 _END = np.uint64(0x5851F42D4C957F2D)
 _BUFFER = 3_000_000
@@ -37,7 +41,7 @@ _BUFFER = 3_000_000
 
 @dataclass
 class WordModel:
-    counts: CountFilter
+    counts: list[Broadcast]
     common: np.ndarray
     common_counts: np.ndarray
     tokens: int
@@ -94,6 +98,22 @@ def _count(docs: DataFrame, text: str, pairs: bool) -> DataFrame:
     return docs.select(F.col(text).alias("text")).mapInArrow(count, "item long, n long")
 
 
+def _blocks(built: DataFrame) -> list[tuple[int, int]]:
+    """First and last segment of each block."""
+    blocks, size = [], 0
+    for segment, more in sorted(built.select("segment", F.length("bits")).collect()):
+        if blocks and size + more <= BLOCK_BYTES:
+            blocks[-1], size = (blocks[-1][0], segment), size + more
+        else:
+            blocks.append((segment, segment))
+            size = more
+    return blocks
+
+
+def _send(built: DataFrame, leading: int) -> Broadcast:
+    return built.sparkSession.sparkContext.broadcast(CountFilter({row.segment: bytes(row.bits) for row in built.collect()}, leading))
+
+
 def fit_words(docs: DataFrame, text: str = "text") -> tuple[WordModel, DataFrame]:
     """The model of all texts in ``docs``, and the exact counts of their words as ``item, n``."""
     exact = materialize(_count(docs, text, False).groupBy("item").agg(F.sum("n").alias("n")))
@@ -104,7 +124,6 @@ def fit_words(docs: DataFrame, text: str = "text") -> tuple[WordModel, DataFrame
     items = common.column("item").to_numpy().view(np.uint64)
     order = np.argsort(items)
 
-    least = max(1, tokens // KEPT)
     # A segment is named by the leading bits of its items, which keeps sorted items together in the shuffle.
     leading = max(4, (tokens // 300_000).bit_length())
     pairs = _count(docs, text, True).withColumn("word", F.lit(False))
@@ -114,24 +133,34 @@ def fit_words(docs: DataFrame, text: str = "text") -> tuple[WordModel, DataFrame
         word = table.column("word").to_numpy()
         items, n = table.column("item").to_numpy().view(np.uint64), table.column("n").to_numpy()
         (a, na), (b, nb) = _summed(items[word], n[word]), _summed(items[~word], n[~word])
-        # A pair seen once says no more than its words do.
-        a, na, b, nb = a[na >= least], na[na >= least], b[nb >= max(2, least)], nb[nb >= max(2, least)]
         return pa.table({"segment": pa.array([key[0].as_py()], pa.int32()), "bits": [build_segment(np.r_[a, b], np.r_[na, nb])]})
 
     segment = F.shiftrightunsigned("item", 64 - leading).cast("int")
-    built = found.withColumn("segment", segment).groupBy("segment").applyInArrow(build, "segment int, bits binary")
-    counts = CountFilter({row.segment: bytes(row.bits) for row in built.collect()}, leading)
+    built = materialize(found.withColumn("segment", segment).groupBy("segment").applyInArrow(build, "segment int, bits binary"))
+    counts = [_send(built.where(F.col("segment").between(*ends)), leading) for ends in _blocks(built)]
     unseen = max(once, 1) / max(tokens, 2)
     return WordModel(counts, items[order], common.column("n").to_numpy()[order], tokens, types, float(weighed), min(unseen, 0.5)), exact
 
 
-def _log_shares(model: WordModel, tokens: np.ndarray) -> np.ndarray:
+def _look_up(blocks: list[Broadcast], items: np.ndarray) -> np.ndarray:
+    """The count of each item, which one block at most has."""
+    level = np.zeros(len(items), np.int64)
+    for block in blocks:
+        level += block.value.levels(items)
+        if len(blocks) > 1:
+            # A worker would keep every block that it has read.
+            vars(block).pop("_value", None)
+    return count_at(level)
+
+
+def _log_shares(model: WordModel, blocks: list[Broadcast], tokens: np.ndarray) -> np.ndarray:
     """The model's log10 probability of each token after the one before it."""
     distinct, back = np.unique(tokens, return_inverse=True)
-    seen = model.counts.counts(distinct)[back]
+    found = _look_up(blocks, np.r_[_END, distinct, _pairs(tokens)])
+    seen, pairs = found[1 : len(distinct) + 1][back], found[len(distinct) + 1 :]
     alone = np.where(seen > 0, (1 - model.unseen) * seen / model.weighed, model.unseen)
-    before = np.r_[model.counts.counts(np.array([_END])), seen[:-1]]
-    after = np.minimum(model.counts.counts(_pairs(tokens)) / np.maximum(before, 1), 1.0) * (seen > 0)
+    before = np.r_[found[:1], seen[:-1]]
+    after = np.minimum(pairs / np.maximum(before, 1), 1.0) * (seen > 0)
     return np.log10(np.where(before > 0, PAIR_SHARE * after + (1 - PAIR_SHARE) * alone, alone))
 
 
@@ -143,7 +172,8 @@ def score_texts(docs: DataFrame, model: WordModel, exact: DataFrame, key: str =
     each. A null text counts as empty, which is one token. Columns not named
     are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    blocks, shared = model.counts, docs.sparkSession.sparkContext.broadcast(replace(model, counts=[]))
+    limits = {"limit": TEXT_BYTES, "rows": 10_000} if len(blocks) > 1 else {}
     whole = model.tokens + 0.1 * (model.types + 1)
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.col(text).alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
@@ -152,14 +182,14 @@ def score_texts(docs: DataFrame, model: WordModel, exact: DataFrame, key: str =
         """A row for each text with what is known here, and one for each of its rarer words."""
         m = shared.value
         names = ["row", "key", "item", "times", "n_tokens", "n_known", "base", "score"]
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", **limits):
             tokens, owner = _tokens(part.column("text"))
             size = part.num_rows
             at = np.minimum(np.searchsorted(m.common, tokens), max(len(m.common) - 1, 0))
             known = m.common[at] == tokens if len(m.common) else np.zeros(len(tokens), bool)
             base = np.log10((m.common_counts[at[known]] + 0.1) / whole)
             row = part.column("row").to_numpy()
-            sums = [np.bincount(owner, minlength=size), np.bincount(owner[known], minlength=size), np.bincount(owner[known], base, size), np.bincount(owner, _log_shares(m, tokens), size)]
+            sums = [np.bincount(owner, minlength=size), np.bincount(owner[known], minlength=size), np.bincount(owner[known], base, size), np.bincount(owner, _log_shares(m, blocks, tokens), size)]
             yield pa.RecordBatch.from_arrays([part.column("row"), part.column("key"), pa.array(mix(row.view(np.uint64)).view(np.int64)), pa.array(np.zeros(size, np.int64)), *map(pa.array, sums)], names)
             rare, times = tokens[~known], owner[~known]
             order = np.lexsort((rare, times))

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starforge.llm import language_model
 from starforge.llm.chat import escape, format_conversations, read_replies, read_turns, reply_examples, unescape
 from starforge.llm.count_filter import CountFilter, build_segment, count_at, levels
 from starforge.llm.language_model import fit_words, score_texts
@@ -94,6 +95,20 @@ def test_language_model(spark):
     assert sum(found[i].score for i in range(200, 300)) > better
 
 
+def test_language_model_keeps_rare_pairs_in_any_number_of_blocks(spark, monkeypatch):
+    words = [f"w{i}" for i in range(300)]
+    texts = [" ".join(words), " ".join(random.Random(2).sample(words, 300)), "w1 w2 new", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scores = []
+    for size in (1 << 26, 100):
+        monkeypatch.setattr(language_model, "BLOCK_BYTES", size)
+        model, exact = fit_words(docs.where("doc_id = 0"))
+        scores.append({r.doc_id: r.score for r in score_texts(docs, model, exact).collect()})
+        assert (len(model.counts) > 1) == (size == 100)
+    assert scores[0] == pytest.approx(scores[1])
+    assert scores[0][0] > scores[0][1] + 100
+
+
 def test_personal_data_spans(spark):
     # Made-up addresses and numbers.
     texts = ["mail a.b@x.example.com, or +1 (555) 010-0199!", "host 10.0.0.256 and 10.0.0.25.7", "4111 1111 1111 1111 x@y", None, "é call (555) 010-0199 now", "9" * 5000, "@" * 300 + "a" * 3000]
