@@ -154,6 +154,32 @@ def sales_by_state_city(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def sales_subtotals_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales by state, city and product with all their subtotals and the grand total in one table.
+
+    ``level`` says how many of the three columns a row is grouped by, so that a
+    member without a state or city is told apart from a subtotal. The fact is
+    summed per customer and product before it meets the dimensions, and all
+    levels come from that one smaller table.
+    """
+    per_pair = _sales(spark, folder).groupBy("product_id", "customer_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("q"), F.sum("line_total").alias("t")
+    )
+    customers = table(spark, folder, "stored_customers").select("customer_id", "state", "city")
+    products = table(spark, folder, "stored_products").select("product_id", "product_name")
+    groups = ["state", "city", "product_name"]
+    totals = per_pair.join(customers, "customer_id").join(products, "product_id").rollup(*groups).agg(
+        F.grouping_id().alias("__rolled_up"),
+        F.sum("n").cast("bigint").alias("sales"),
+        F.count_distinct("customer_id").alias("buyers"),
+        F.sum("q").cast(SUM_QUANTITY).alias("quantity"),
+        F.sum("t").cast(SUM_MONEY).alias("line_total"),
+    )
+    # Each column that is rolled up sets one bit.
+    level = F.lit(len(groups)) - F.bit_count("__rolled_up")
+    return totals.select(level.cast("int").alias("level"), *groups, "sales", "buyers", "quantity", "line_total")
+
+
 def top_products_per_state(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     """The ``k`` products with the highest line total in each customer state."""
     per_pair = _sales(spark, folder).groupBy("customer_id", "product_id").agg(F.sum("line_total").alias("t"))
