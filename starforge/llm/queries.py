@@ -19,6 +19,7 @@ from starforge.llm.semi_markov import KINDS
 
 from starforge.llm.pieces import Vocabulary
 from starforge.llm.tokenization import decode_documents, default_vocabulary, encode_documents
+from starforge.llm.vector_search import nearest_vectors, ranked
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -90,3 +91,10 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model, counts = fit_words(docs.where(fold_of != 0))
     scored = score_texts(docs, model, counts)
     return scored.select("doc_id", (fold_of == 0).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one, out of all."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    found = nearest_vectors(vectors, vectors.where("vec_id % 100 = 0"), k=10, scale=1024)
+    return ranked(found.withColumnRenamed("query", "query_id"), "query_id").withColumnRenamed("id", "vec_id")
