@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.operators.keys import max_positive_key, number_in_order
+from starforge.session import materialize
 
 # Placeholder members every dimension holds: key and label.
 PLACEHOLDERS = [(-1, "Sin Información"), (-2, "No Aplica"), (-3, "Sin Información Fuente")]
@@ -79,9 +80,12 @@ def placeholder_members(spark: SparkSession, spec: DimensionSpec, load_ts: datet
     return spark.range(1).select(F.inline(F.array(*rows)))
 
 
-def with_placeholders(dim: DataFrame, spec: DimensionSpec, load_ts: datetime | Column) -> DataFrame:
-    """``dim`` plus each placeholder whose key it lacks; stored placeholders are kept as they are."""
-    present = dim.where(F.col(spec.key).isin([k for k, _ in PLACEHOLDERS])).select(spec.key).distinct()
+def with_placeholders(dim: DataFrame, spec: DimensionSpec, load_ts: datetime | Column, stored: DataFrame | None = None) -> DataFrame:
+    """``dim`` plus each placeholder whose key it lacks; stored placeholders are kept as they are.
+
+    ``stored`` is the part of ``dim`` that may hold placeholders, so that the rest need not be searched.
+    """
+    present = (stored if stored is not None else dim).where(F.col(spec.key).isin([k for k, _ in PLACEHOLDERS])).select(spec.key).distinct()
     missing = placeholder_members(dim.sparkSession, spec, load_ts).join(present, spec.key, "left_anti")
     return dim.select(*spec.columns).unionByName(missing)
 
@@ -133,21 +137,23 @@ def merge_dimension(
         return with_placeholders(fresh_dim, spec, load_ts)
     kept = dedupe_stored(stored, spec)
 
-    joined = kept.alias("s").join(src.alias("b"), nk, "full_outer")
     in_batch = F.col("b.__in_batch").isNotNull()
-    known = joined.where(F.col(f"s.{key}").isNotNull()).select(
-        F.col(f"s.{key}").alias(key),
-        F.col(nk),
-        *[F.when(in_batch, F.col(f"b.{a}")).otherwise(F.col(f"s.{a}")).alias(a) for a in spec.attributes],
-        F.col("s.loaded_at").alias("loaded_at"),
+    # Written once: known and new members are both taken from it, and new ones are read again to be numbered.
+    joined = materialize(
+        kept.alias("s").join(src.alias("b"), nk, "full_outer").select(
+            F.col(f"s.{key}").alias(key),
+            F.col(nk),
+            *[F.when(in_batch, F.col(f"b.{a}")).otherwise(F.col(f"s.{a}")).alias(a) for a in spec.attributes],
+            F.col("s.loaded_at").alias("loaded_at"),
+        )
     )
-    fresh = joined.where(F.col(f"s.{key}").isNull()).select(nk, *[F.col(f"b.{a}").alias(a) for a in spec.attributes])
+    fresh = joined.where(F.col(key).isNull()).drop(key, "loaded_at")
     base = F.broadcast(key_base if key_base is not None else max_positive_key(stored, key))
     numbered = number_in_order(
         fresh.crossJoin(base), nk, out=key, start=F.col("max_key"), partitions=partitions
     ).withColumn("loaded_at", ts_literal(load_ts))
-    merged = known.unionByName(numbered.select(*spec.columns))
-    return with_placeholders(merged, spec, load_ts) if placeholders else merged
+    merged = joined.where(F.col(key).isNotNull()).unionByName(numbered.select(*spec.columns))
+    return with_placeholders(merged, spec, load_ts, stored=joined) if placeholders else merged
 
 
 def rebuild_dimension(batch: DataFrame, spec: DimensionSpec, load_ts: datetime | Column, partitions: int | None = None) -> DataFrame:

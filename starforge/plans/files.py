@@ -28,7 +28,8 @@ def file_members(customers: DataFrame) -> DataFrame:
 
 def files_load_ts(spark: SparkSession, paths: list[str]) -> Column:
     """Default load time for file input: the latest modification time among the files."""
-    latest = spark.read.text(paths).agg(F.max(F.unix_micros(F.col("_metadata.file_modification_time"))).alias("m")).first()["m"]
+    # Only the column asked for is read, so no file is opened.
+    latest = spark.read.format("binaryFile").load(paths).agg(F.max(F.unix_micros("modificationTime")).alias("m")).first()["m"]
     return F.timestamp_micros(F.lit(int(latest or 0)))
 
 

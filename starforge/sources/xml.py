@@ -1,9 +1,9 @@
 """Credit-report XML files on Spark.
 
-Files are split into records by Spark's splittable text reader, using the
-record's start tag as the line separator; the record's position in its file is
-rebuilt from the file split it came from (see :mod:`starforge.sources.positions`),
-so big files are read in parallel and their contents are never shuffled.
+Files are cut at the record's end tag by Spark's splittable text reader, then at
+start tags, which records without an end tag need; the record's position in its
+file is rebuilt from the file split it came from, so big files are read in
+parallel and their contents are never shuffled.
 
 What is read from a record is a map from columns to elements and attributes
 (see :mod:`starforge.sources.elements`). A malformed record only sets itself
@@ -12,12 +12,11 @@ aside.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.functions.columns import normalize_id, parse_integer
 from starforge.sources.elements import Fields, read_elements
-from starforge.sources.positions import with_file_positions
 
 #: The record element's own attributes.
 RECORD_FIELDS: Fields = {
@@ -75,25 +74,45 @@ def read_record_texts(spark: SparkSession, paths: str | list[str], row_tag: str
     ``record_no`` counts every record of the file from 1, malformed ones
     included, so a broken record never shifts or hides its neighbours.
     """
-    raw = (
-        spark.read.option("lineSep", f"<{row_tag}")
+    start, end = f"<{row_tag}", f"</{row_tag}>"
+    pieces = (
+        spark.read.option("lineSep", end)
         .text(paths)
         .select(
             F.col("_metadata.file_path").alias("source_path"),
             F.col("_metadata.file_name").alias("source_file"),
             F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("seq"),
-            "value",
+            F.monotonically_increasing_id().alias("piece"),
+            # Records without an end tag of their own share a piece with the next one. Longer names are other elements.
+            F.expr(rf"slice(split(value, r'<{row_tag}(?=[\s/>])'), 2, length(value))").alias("bodies"),
         )
     )
-    chunks = with_file_positions(raw).where(F.col("position") > 0)
-    # The last record of a file also carries the root's closing tag.
-    body = F.regexp_replace(F.col("value"), rf"\s*</(?!{row_tag}>)[^<>]*>\s*$", "")
-    body = F.regexp_replace(body, r"\s+$", "")
-    return chunks.select(
-        "source_file",
-        F.col("position").cast("int").alias("record_no"),
-        F.concat(F.lit(f"<{row_tag}"), body).alias("xml"),
+    numbered = pieces.select("source_path", "source_file", "block", "piece", F.size("bodies").alias("n"), F.posexplode("bodies").alias("i", "body"))
+    numbered = numbered.withColumn("seq", F.monotonically_increasing_id()).join(F.broadcast(_record_offsets(pieces)), ["source_path", "block"])
+    closed = (F.col("i") == F.col("n") - 1) & (F.col("piece") != F.col("last_piece"))
+    # What follows a file's last end tag also carries the root's closing tag.
+    rest = F.when(F.col("piece") == F.col("last_piece"), F.regexp_replace("body", rf"\s*</(?!{row_tag}>)[^<>]*>\s*$", "")).otherwise(F.col("body"))
+    xml = F.when(closed, F.concat(F.lit(start), "body", F.lit(end))).otherwise(F.concat(F.lit(start), F.regexp_replace(rest, r"\s+$", "")))
+    return numbered.select("source_file", (F.col("offset") + F.col("seq") - F.col("first_seq") + 1).cast("int").alias("record_no"), xml.alias("xml"))
+
+
+def _record_offsets(pieces: DataFrame) -> DataFrame:
+    """For each file split: records in earlier splits of its file, its first record's ``seq``, and its file's last piece.
+
+    One small row per split. A task numbers the records of its splits one after the other.
+    """
+    splits = pieces.groupBy("source_path", "block").agg(
+        F.min("piece").alias("first_piece"), F.max("piece").alias("end_piece"), F.sum(F.size("bodies")).alias("records")
+    )
+    task = F.shiftright("first_piece", 33)
+    in_task = Window.partitionBy(task).orderBy("first_piece").rowsBetween(Window.unboundedPreceding, -1)
+    in_file = Window.partitionBy("source_path").orderBy("block")
+    return splits.select(
+        "source_path",
+        "block",
+        F.coalesce(F.sum("records").over(in_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("offset"),
+        (F.shiftleft(task, 33) + F.coalesce(F.sum("records").over(in_task), F.lit(0))).alias("first_seq"),
+        F.last("end_piece").over(in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("last_piece"),
     )
 
 

@@ -45,6 +45,31 @@ def test_xml_files_keep_positions_and_isolate_bad_records(spark, scratch_dir):
     assert [(r["source_file"], r["record_no"]) for r in quarantine.collect()] == [("a.xml", 2)]
 
 
+def test_records_are_told_from_elements_with_longer_names(spark, scratch_dir):
+    records = [
+        '<Informe codSeguridad="1"><InformeX a="1"/><InformeDetalle>x</InformeDetalle></Informe>',
+        '<Informe\n codSeguridad="2"/>',
+        '<Informe codSeguridad="3"/>',
+        '<Informe codSeguridad="4"><Edad>1</Edad>',
+        '<Informe codSeguridad="5"><InformeX/></Informe >',
+        "<Informe></Informe>",
+        '<Informe codSeguridad="7">',
+    ]
+    write(os.path.join(scratch_dir, "a.xml"), "<InformesTodos>\n" + "\n".join(records * 40) + "\n</InformesTodos>\n")
+    write(os.path.join(scratch_dir, "b.xml"), "".join(records))
+    write(os.path.join(scratch_dir, "none.xml"), "<InformesTodos/>")
+    for size in ("700", "1000000"):  # also when a file is read in many splits
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            found = {(r["source_file"], r["record_no"]): r["xml"] for r in read_record_texts(spark, scratch_dir).collect()}
+            codes = {(r["source_file"], r["record_no"]): r["security_code"] for r in scan_records(spark, scratch_dir).collect()}
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        assert found == {("a.xml", i + 1): t for i, t in enumerate(records * 40)} | {("b.xml", i + 1): t for i, t in enumerate(records)}
+        # The fourth and the last record never end.
+        assert codes == {k: {5: None}.get((k[1] - 1) % 7, str((k[1] - 1) % 7 + 1)) for k in found if (k[1] - 1) % 7 not in (3, 6)}
+
+
 def test_strict_ingest_names_the_field(spark, scratch_dir):
     write(os.path.join(scratch_dir, "c.xml"), "<Cliente>\n" + RECORDS[2] + "\n</Cliente>")
     customers, _ = ingest_customers(spark, scratch_dir, strict=True)
