@@ -16,6 +16,9 @@ from starforge.functions.columns import line_total, parse_quantity, parse_unit_p
 from starforge.operators.dimensions import MISSING, UNKNOWN, ts_literal
 
 FACT_COLUMNS = ["product_id", "customer_id", "quantity", "unit_price", "line_total", "loaded_at"]
+FACT_DDL = (
+    "product_id bigint, customer_id bigint, quantity decimal(10,2), unit_price decimal(16,6), line_total decimal(16,6), loaded_at timestamp"
+)
 
 # Sales whose key is NULL never match; spreading them over this many join keys
 # keeps them from piling up in the one shuffle partition NULL hashes to.

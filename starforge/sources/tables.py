@@ -19,6 +19,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def table_path(folder: str, name: str) -> str:
@@ -48,6 +49,26 @@ def qualified_name(spark: SparkSession, name: str) -> str:
     return f"{spark.catalog.currentCatalog()}.{spark.catalog.currentDatabase()}.{name}"
 
 
+def withdraw_declaration(spark: SparkSession, name: str, path: str) -> str:
+    """Drop an external table's declaration, which keeps its files, and return its full name."""
+    name = qualified_name(spark, name)
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
+        raise ValueError(f"{name} is a managed table; drop or rename it before declaring one over {path}")
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    return name
+
+
+def write_bucketed(df: DataFrame, name: str, path: str, keys: list[str], buckets: int) -> DataFrame:
+    """Write ``df`` to the new folder ``path`` in buckets of ``keys``, sorted by them, and declare it as ``name``.
+
+    Spark reads how the table is laid out from the catalog, so tables with equal keys and
+    buckets join without a shuffle. Each bucket is one file.
+    """
+    name = withdraw_declaration(df.sparkSession, name, path)
+    df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys).option("path", path).format("parquet").saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
 def register_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Declare ``name`` as an external Parquet table over ``path``, replacing any earlier declaration.
 
@@ -57,10 +78,7 @@ def register_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     stored.
     """
     columns = schema_ddl(spark.read.parquet(path))
-    name = qualified_name(spark, name)
-    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
-        raise ValueError(f"{name} is a managed table; drop or rename it before declaring one over {path}")
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    name = withdraw_declaration(spark, name, path)
     spark.sql(f"CREATE TABLE {name} ({columns}) USING PARQUET LOCATION '{path}'")
     spark.catalog.refreshTable(name)
     return spark.table(name)
@@ -128,8 +146,11 @@ class TableStore:
     def exists(self, table: str) -> bool:
         return bool(self.paths(table))
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
+        """The table's current contents. With ``schema``, a table nobody has written yet is empty, not an error."""
         paths = self.paths(table)
+        if not paths and schema is not None:
+            return self.spark.createDataFrame([], schema)
         if not paths:
             raise LookupError(f"table {table} has no committed data under {self.root}")
         return self.spark.read.parquet(*paths)
