@@ -6,15 +6,15 @@ pairs. The steps are:
 
 1. Equal texts become one node, so a text copied a million times is one row.
 2. Each node gets a signature, cut into bands. Nodes that share a band meet.
-3. In a band's group, members are paired with a few leaders and not with each
-   other, so pairs grow with the number of members. One leader is the member
+3. In a band's group, members are paired with a leader and not with each
+   other, so pairs grow with the number of members. The leader is the member
    with the most company over all bands: the text that the others were made
    from, where there is one.
 4. Pairs are checked on the whole texts. The likeliest partner of each node goes
    first; of the other pairs only those between different classes need a check.
 5. Members that met and are still in different classes are all compared with each
    other, a block against a block: first by signature, and what may be similar by
-   whole sets of shingles. So no link depends on the choice of leaders.
+   whole sets of shingles. So no link depends on the choice of a leader.
 """
 
 from __future__ import annotations
@@ -159,27 +159,32 @@ def components(edges: DataFrame) -> DataFrame:
             return labels.withColumnRenamed("label", "component")
 
 
+def merge_classes(found: DataFrame, links: DataFrame) -> DataFrame:
+    """``found`` (``node, component``) with the classes joined that ``links`` lead between.
+
+    Only links from class to class are followed, however many led to the classes.
+    """
+    at = lambda end: found.select(F.col("node").alias(end), F.col("component").alias(f"c{end}"))
+    between = links.select("a", "b").join(at("a"), "a", "left").join(at("b"), "b", "left").select(F.coalesce("ca", "a").alias("a"), F.coalesce("cb", "b").alias("b"))
+    joined = components(between.where("a != b").distinct())
+    known = found.union(joined.select("node", "node")).distinct()
+    over = joined.select(F.col("node").alias("component"), F.col("component").alias("over"))
+    return materialize(known.join(over, "component", "left").select("node", F.coalesce("over", "component").alias("component")))
+
+
 def _meetings(signed: DataFrame) -> DataFrame:
-    """``node, n, leaders``: a row for each band that a node shares with others, ``n`` nodes in all; the first leader has the most company."""
+    """``node, n, leader``: a row for each band that a node shares with others, ``n`` nodes in all; the leader has the most company."""
     met = signed.select("node", F.explode("bands").alias("band"))
     company = met.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = materialize(met.join(company, "band"))
     busy = shared.groupBy("node").agg(F.sum("n").alias("company"))
-    leaders = shared.join(busy, "node").groupBy("band").agg(
-        F.array_distinct(
-            F.array(
-                F.max(F.struct("company", "node"))["node"],
-                F.min("node"),
-                F.max("node"),
-            )
-        ).alias("leaders")
-    )
-    return shared.join(leaders, "band").select("node", "n", "leaders")
+    leaders = shared.join(busy, "node").groupBy("band").agg(F.max(F.struct("company", "node"))["node"].alias("leader"))
+    return shared.join(leaders, "band").select("node", "n", "leader")
 
 
 def _candidates(signed: DataFrame, meetings: DataFrame) -> DataFrame:
-    """``a, b, estimate``: each pair of a band's member and one of its leaders once."""
-    pairs = meetings.select("node", F.explode("leaders").alias("leader")).where("node != leader")
+    """``a, b, estimate``: each pair of a band's member and its leader once."""
+    pairs = meetings.where("node != leader")
     pairs = pairs.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
     side = lambda end: signed.select(F.col("node").alias(end), F.col("signature").alias(f"s{end}"))
     estimated = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "sa", "sb").mapInArrow(_estimate, "a binary, b binary, estimate double")
@@ -224,8 +229,8 @@ def _remaining(nodes: DataFrame, signed: DataFrame, meetings: DataFrame, found:
         component = F.coalesce("component", "node").alias("component")
         return materialize(members.join(found, "node", "left").select("leader", "node", component, weight.cast("long").alias("weight")))
 
-    # Each two of up to three nodes have been compared. All who share a band share its first leader.
-    members = meetings.where("n > 3").select(F.col("leaders")[0].alias("leader"), "node").distinct()
+    # Two nodes have been compared. All who share a band share its leader.
+    members = meetings.where("n > 2").select("leader", "node").distinct()
     jobs = _jobs(classed(members, F.lit(TEXT_WEIGHT))).join(signed.select("node", "signature"), "node")
     promising = materialize(jobs.groupBy("job").applyInArrow(_promising, "leader binary, node binary").distinct())
     wanted = promising.select("node").distinct()
@@ -255,10 +260,9 @@ def _links(nodes: DataFrame) -> DataFrame:
     apart = pairs.join(at("a"), "a", "left").join(at("b"), "b", "left").where(~F.col("ca").eqNullSafe(F.col("cb")) | F.col("ca").isNull())
     more = materialize(checked(apart))
     if not more.isEmpty():
-        first = first.union(more)
-        found = components(first)
+        found = merge_classes(found, more)
     rest = _remaining(nodes, signed, meetings, found)
-    return found if rest.isEmpty() else components(first.union(rest))
+    return found if rest.isEmpty() else merge_classes(found, rest)
 
 
 def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
