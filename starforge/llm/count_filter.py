@@ -28,6 +28,11 @@ def count_at(level: np.ndarray) -> np.ndarray:
     return np.where(level > 0, 0.75 * 2.0**level - 0.5, 0.0)
 
 
+def bounds(level: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The least and the greatest count of a level; 0 for level 0."""
+    return np.where(level > 0, 2.0 ** (level - 1), 0.0), 2.0**level - 1
+
+
 def _places(items: np.ndarray, level: np.ndarray, probe: int, bits: np.ndarray) -> np.ndarray:
     return (mix(items + level.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), 100 + probe) % bits.astype(np.uint64)).astype(np.int64)
 

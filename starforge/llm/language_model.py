@@ -24,17 +24,17 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.llm.count_filter import CountFilter, build_segment, count_at
+from starforge.llm.count_filter import CountFilter, bounds, build_segment, count_at
 from starforge.llm.texts import lower_ascii, mix, slices, span_hashes, text_bytes, words
 from starforge.session import materialize
 
 #: No more words than this can each hold that share of all tokens, so this bounds what is sent of exact counts.
 COMMON = 1 << 20
 #: Bytes of the filter that are sent, and held by a task, at a time.
-BLOCK_BYTES = 1 << 26
-#: Bytes of text that are scored at a time when the filter has several blocks, since each is read again for them.
-TEXT_BYTES = 1 << 23
-PAIR_SHARE = 0.2
+BLOCK_BYTES = 1 << 25
+#: Bytes of text that are scored at a time. If the filter has several blocks, each is read again for them.
+TEXT_BYTES = 1 << 21
+PAIR_SHARE = 0.4
 _END = np.uint64(0x5851F42D4C957F2D)
 _BUFFER = 3_000_000
 
@@ -143,24 +143,29 @@ def fit_words(docs: DataFrame, text: str = "text") -> tuple[WordModel, DataFrame
 
 
 def _look_up(blocks: list[Broadcast], items: np.ndarray) -> np.ndarray:
-    """The count of each item, which one block at most has."""
+    """The level of each item's count, which one block at most has."""
     level = np.zeros(len(items), np.int64)
     for block in blocks:
         level += block.value.levels(items)
         if len(blocks) > 1:
             # A worker would keep every block that it has read.
             vars(block).pop("_value", None)
-    return count_at(level)
+    return level
 
 
 def _log_shares(model: WordModel, blocks: list[Broadcast], tokens: np.ndarray) -> np.ndarray:
-    """The model's log10 probability of each token after the one before it."""
+    """The model's log10 probability of each token after the one before it.
+
+    A pair counts as its level's least count and the word before it as the greatest, so that
+    the shares of all words that may follow add up to 1 at most.
+    """
     distinct, back = np.unique(tokens, return_inverse=True)
     found = _look_up(blocks, np.r_[_END, distinct, _pairs(tokens)])
-    seen, pairs = found[1 : len(distinct) + 1][back], found[len(distinct) + 1 :]
+    level, pairs = found[1 : len(distinct) + 1][back], found[len(distinct) + 1 :]
+    seen = count_at(level)
     alone = np.where(seen > 0, (1 - model.unseen) * seen / model.weighed, model.unseen)
-    before = np.r_[found[:1], seen[:-1]]
-    after = np.minimum(pairs / np.maximum(before, 1), 1.0) * (seen > 0)
+    before = np.r_[found[:1], level[:-1]]
+    after = bounds(pairs)[0] / np.maximum(bounds(before)[1], 1) * (seen > 0)
     return np.log10(np.where(before > 0, PAIR_SHARE * after + (1 - PAIR_SHARE) * alone, alone))
 
 
@@ -173,7 +178,7 @@ def score_texts(docs: DataFrame, model: WordModel, exact: DataFrame, key: str =
     are ignored.
     """
     blocks, shared = model.counts, docs.sparkSession.sparkContext.broadcast(replace(model, counts=[]))
-    limits = {"limit": TEXT_BYTES, "rows": 10_000} if len(blocks) > 1 else {}
+    limits = {"limit": TEXT_BYTES, "rows": 10_000}
     whole = model.tokens + 0.1 * (model.types + 1)
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.col(text).alias("text"))
     kind = rows.schema["key"].dataType.simpleString()

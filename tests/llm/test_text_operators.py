@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -95,6 +96,17 @@ def test_language_model(spark):
     assert sum(found[i].score for i in range(200, 300)) > better
 
 
+def test_words_that_may_follow_share_at_most_all_of_the_probability(spark):
+    """Also after a word whose followers' counts are all just above a power of two."""
+    texts = [f"a {w}" for i, w in enumerate("bcdefgh") for _ in range(2 ** (i % 4))] + ["a", "b c d"]
+    model, _ = fit_words(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    after = lambda w: 10.0 ** language_model._log_shares(model, model.counts, language_model._tokens(pa.array([f"a {w}"]))[0])
+    # The end mark follows in place of a word; one word the model never saw stands for all such.
+    ends = 10.0 ** language_model._log_shares(model, model.counts, language_model._tokens(pa.array(["a"]))[0])[1]
+    total = sum(after(w)[1] for w in "abcdefgh") + after("unseen")[1] + ends
+    assert 0.5 < total <= 1.0 + 1e-9
+
+
 def test_language_model_keeps_rare_pairs_in_any_number_of_blocks(spark, monkeypatch):
     words = [f"w{i}" for i in range(300)]
     texts = [" ".join(words), " ".join(random.Random(2).sample(words, 300)), "w1 w2 new", None]
