@@ -54,6 +54,7 @@ class CountFilter:
 
     def __init__(self, segments: dict[int, bytes], leading: int) -> None:
         self.leading = leading
+        self.held = np.isin(np.arange(1 << leading), list(segments))
         parts = [np.frombuffer(segments.get(i, bytes(8)), np.uint8) for i in range(1 << leading)]
         self.sizes = np.array([len(p) for p in parts], np.int64)
         self.starts = np.cumsum(self.sizes) - self.sizes
@@ -63,12 +64,13 @@ class CountFilter:
         """The level of each item, 0 for one that was never put in."""
         found = np.zeros(len(items), np.int64)
         segment = (items >> np.uint64(64 - self.leading)).astype(np.int64)
-        start, bits = self.starts[segment] * 8, self.sizes[segment] * 8
-        live = np.arange(len(items))
+        # Items of segments kept elsewhere are not looked for here.
+        live = np.flatnonzero(self.held[segment])
         level = 1
         while len(live):
             for probe in range(PROBES):
-                at = start[live] + _places(items[live], np.array(level), probe, bits[live])
+                own = segment[live]
+                at = self.starts[own] * 8 + _places(items[live], np.array(level), probe, self.sizes[own] * 8)
                 live = live[(self.data[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 == 1]
             found[live] = level
             level += 1

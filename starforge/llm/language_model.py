@@ -31,7 +31,7 @@ from starforge.session import materialize
 #: No more words than this can each hold that share of all tokens, so this bounds what is sent of exact counts.
 COMMON = 1 << 20
 #: Bytes of the filter that are sent, and held by a task, at a time.
-BLOCK_BYTES = 1 << 25
+BLOCK_BYTES = 1 << 24
 #: Bytes of text that are scored at a time. If the filter has several blocks, each is read again for them.
 TEXT_BYTES = 1 << 21
 PAIR_SHARE = 0.4
