@@ -89,6 +89,23 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix(out)
 
 
+def run_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """A 64-bit hash of the ``size`` bytes from each position on, well spread in its leading bits."""
+    if len(data) < size:
+        return np.zeros(0, np.uint64)
+    # Runs double in length; those that ``size`` is the sum of are joined.
+    run, width, factor, total, done = _BYTE_VALUES[data], 1, _BASE, None, 0
+    while True:
+        if size & width:
+            n = len(data) - done - width + 1
+            total = run if total is None else total[:n] * np.uint64(factor) + run[done : done + n]
+            done += width
+        if done == size:
+            return total
+        run = run[:-width] * np.uint64(factor) + run[width:]
+        width, factor = 2 * width, factor * factor % (1 << 64)
+
+
 def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of all white-space separated words, and the text each belongs to."""
     inside = np.zeros(len(data) + 2, bool)

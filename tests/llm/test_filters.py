@@ -134,6 +134,32 @@ def test_benchmark_search_reaches_its_recall():
     assert len(hits) >= 0.97 * len(items)
 
 
+@pytest.mark.parametrize("size", [12, 60, 1500])
+def test_benchmark_search_needs_no_spaces(size):
+    def unspaced(seed, n):
+        draw = random.Random(seed)
+        return "".join(chr(0x4E00 + int(3000 * draw.random() ** 2)) for _ in range(n))
+
+    items, draw = [(i, unspaced(i, size)) for i in range(60)], random.Random(8)
+    for share in (0, 0.08):
+        texts = []
+        for i, text in items:
+            letters = list(text)
+            for at in draw.sample(range(size), int(share * size)):
+                letters[at] = draw.choice(["", "x", letters[at] + "y"])
+            texts.append(unspaced(100 + i, 40) + "".join(letters) + unspaced(200 + i, 40))
+        found = [hit[:2] for hit in ItemIndex(items).matches(pa.array(texts))]
+        assert all(text == item for text, item in found) and len(found) >= (0.95 if share else 1) * len(items)
+
+
+def test_benchmark_items_of_any_length():
+    names = [f"{w:x}" for w in mix(np.arange(5000, dtype=np.uint64)).tolist()]
+    items = [(0, prose(3, 20_000, names)), (1, "köln"), (2, "")]
+    texts = pa.array(["é " + items[0][1] + " and more", "in köln", "", None, "kölm"])
+    length = len(items[0][1])
+    assert sorted(ItemIndex(items).matches(texts)) == [(0, 0, 2, 2 + length, 0), (1, 1, 3, 7, 0)]
+
+
 def test_quality_separates_held_out_texts(spark):
     # Made up: good prose, and the same with marks after every word.
     docs = [(i, prose(i, 60) if i % 2 else prose(i, 60).replace(" ", "%%% ")) for i in range(400)] + [(900, None), (901, "")]
