@@ -32,6 +32,8 @@ MORE_RULES = (
 RULES = BASE_RULES + MORE_RULES
 #: Names the rules in the ledger; raise it whenever a rule changes.
 RULES_VERSION = "1"
+#: Matches whose positions are added up in one go; a text's blocks of them are then joined.
+_BLOCK = 256
 
 
 def _quick(text: Column) -> Column:
@@ -56,8 +58,17 @@ def _spans(text: Column, order: int, kind: str, pattern: str, group: int, least:
         span = F.struct(begin.alias("start"), F.lit(order).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"))
         return F.struct(end.alias("at"), F.when(x["counted"] >= least, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
 
-    empty = start["spans"]
-    return F.when(text.rlike(pattern), F.aggregate(sizes, start, step)["spans"]).otherwise(empty)
+    # Each step copies the spans before it, so one pass over very many matches would take their number squared.
+    def block(state: Column, b: Column) -> Column:
+        moved = F.transform(b["spans"], lambda s: F.struct((s["start"] + state["at"]).alias("start"), s["rank"].alias("rank"), (s["end"] + state["at"]).alias("end"), s["kind"].alias("kind")))
+        return F.struct((state["at"] + b["at"]).alias("at"), F.concat(state["spans"], moved).alias("spans"))
+
+    def joined(every: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(every), F.lit(_BLOCK))
+        return F.aggregate(F.transform(firsts, lambda i: F.aggregate(F.slice(every, i, F.lit(_BLOCK)), start, step)), start, block)["spans"]
+
+    # A one-element array names the sizes, so that they are computed once.
+    return F.when(text.rlike(pattern), F.get(F.transform(F.array(sizes), joined), F.lit(0))).otherwise(start["spans"])
 
 
 def find_secrets(text: Column) -> Column:
@@ -70,7 +81,7 @@ def scan_versions(versions: DataFrame, text: str, ledger: str | None = None, ver
     """``versions`` with ``spans`` in place of ``text``: the secrets in each row's text.
 
     ``ledger`` is a folder that holds earlier findings by content and rules; it
-    is made when missing. Each run adds what it scanned, so the next run over a
+    is made when missing. Each run adds all it scanned, clean content too, so the next run over a
     grown history reads only new content. Without one the run keeps a ledger of
     its own in the checkpoint folder. A null text counts as empty; repeated
     rows stay repeated; an existing ``spans`` column is replaced.
@@ -86,9 +97,9 @@ def scan_versions(versions: DataFrame, text: str, ledger: str | None = None, ver
     def entries() -> DataFrame:
         return spark.read.schema(schema).parquet(ledger).where(F.col("rules") == version)
 
-    blobs = versions.select(blob.alias("blob"), content.alias("content")).where(_quick(F.col("content")))
+    blobs = versions.select(blob.alias("blob"), content.alias("content"))
     unseen = blobs.join(entries().select("blob"), "blob", "left_anti").dropDuplicates(["blob"])
-    unseen.select("blob", F.lit(version).alias("rules"), find_secrets(F.col("content")).alias("spans")).write.mode("append").parquet(ledger)
+    unseen.select("blob", F.lit(version).alias("rules"), F.coalesce(find_secrets(F.col("content")), F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")).alias("spans")).write.mode("append").parquet(ledger)
     # Two runs at once may both scan a blob; one entry of it is enough.
     findings = entries().where(F.size("spans") > 0).groupBy("blob").agg(F.first("spans").alias("spans"))
     rows = versions.withColumn("spans", blob).drop(text) if text != "spans" else versions.withColumn("spans", blob)

@@ -58,6 +58,20 @@ def test_secret_spans_and_ledger(spark, scratch_dir):
     assert spark.read.parquet(scratch_dir + "/ledger").count() == scanned + 1
 
 
+def test_secrets_in_clean_and_very_full_texts(spark, scratch_dir):
+    # Made-up hashes, with gaps of different lengths; some are too short to count.
+    draw = random.Random(6)
+    full = "".join("é" * draw.randrange(1, 4) + "%x" % draw.getrandbits(4 * draw.choice([30, 40, 50])) for _ in range(20_000))
+    rows = spark.createDataFrame([("full", full, None), ("clean", "nothing here", 1), ("none", None, 2), ("clean", "nothing here", 1)], "path string, text string, blob int")
+    found = scan_versions(rows, "text", scratch_dir + "/full")
+    assert found.columns == ["path", "blob", "spans"]
+    spans = {r.path: [(s.start, s.end) for s in r.spans] for r in found.collect()}
+    assert spans == {"full": [m.span() for m in re.finditer("[0-9a-f]{32,}", full)], "clean": [], "none": []}
+    assert spark.read.parquet(scratch_dir + "/full").count() == 3
+    assert scan_versions(rows.limit(0), "text", scratch_dir + "/full").isEmpty()
+    assert spark.read.parquet(scratch_dir + "/full").count() == 3
+
+
 def test_fingerprints(spark):
     draw = random.Random(3)
     words = [f"w{draw.randrange(500)}" for _ in range(2000)]
