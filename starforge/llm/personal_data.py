@@ -8,6 +8,7 @@ as a phone number without its country code.
 from __future__ import annotations
 
 import re
+from collections import deque
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -25,7 +26,7 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_CLUE = re.compile(r"[0-9@]|[(\[]at[)\]]")
+_CLUE = re.compile(r"[0-9]+|@|[(\[]at[)\]]")
 _MARGIN = 48
 
 
@@ -53,24 +54,34 @@ def pattern_spans(text: str) -> list[Span]:
     return found
 
 
+def _surroundings(text: str) -> Iterator[tuple[int, int]]:
+    """The parts of a text that lie near a digit or an at sign, from the left and apart from each other."""
+    left = right = 0
+    for clue in _CLUE.finditer(text):
+        if clue.start() - _MARGIN > right:
+            if right:
+                yield left, right
+            left = max(0, clue.start() - _MARGIN)
+        right = min(len(text), clue.end() + _MARGIN)
+    if right:
+        yield left, right
+
+
 def all_spans(text: str, model: SpanModel) -> tuple[list[Span], list[Span]]:
     """The pattern spans, and those with the spans that the model adds clear of them."""
-    clues = [m.start() for m in _CLUE.finditer(text)]
-    if not clues:
+    if not _CLUE.search(text):
         return [], []
     base = pattern_spans(text)
-    taken = sorted((start, end) for _, start, end in base)
-    added, first = [], 0
-    for i, at in enumerate(clues):
-        if i + 1 < len(clues) and clues[i + 1] - at <= _MARGIN:
-            continue
-        left, right = max(0, clues[first] - _MARGIN), min(len(text), at + _MARGIN)
-        first = i + 1
-        # Pattern spans stay as they are: the model reads what lies between them.
-        inside = [(a, b) for a, b in taken if a < right and b > left]
-        for a, b in [*inside, (right, right)]:
+    # Pattern spans stay as they are: the model reads what lies between them.
+    taken = deque(sorted((start, end) for _, start, end in base))
+    added = []
+    for left, right in _surroundings(text):
+        while left < right:
+            while taken and taken[0][1] <= left:
+                taken.popleft()
+            a, b = taken[0] if taken and taken[0][0] < right else (right, right)
             if a - left > 3 and _CLUE.search(text, left, a):
-                added += [(kind, left + s, left + e) for kind, s, e in model.decode(text[left:a])]
+                added += model.decode(text, left, a)
             left = max(left, b)
     rank = {kind: i for i, kind in enumerate(KINDS)}
     return base, sorted({*base, *added}, key=lambda s: (rank[s[0]], s[1], s[2]))

@@ -13,10 +13,10 @@ from starforge.llm import language_model
 from starforge.llm.chat import escape, format_conversations, read_replies, read_turns, reply_examples, unescape
 from starforge.llm.count_filter import CountFilter, build_segment, count_at, levels
 from starforge.llm.language_model import fit_words, score_texts
-from starforge.llm.personal_data import find_personal_data, pattern_spans, redact_personal_data
+from starforge.llm.personal_data import all_spans, find_personal_data, pattern_spans, redact_personal_data
 from starforge.llm.pieces import SPACE, Vocabulary, combine, mark
 from starforge.llm.secrets import scan_versions
-from starforge.llm.semi_markov import _examples, trained_model
+from starforge.llm.semi_markov import KINDS, _examples, lattice, trained_model
 from starforge.llm.sketches import containment, fingerprint, merge
 from starforge.llm.texts import mix
 from starforge.llm.tokenization import decode_documents, default_vocabulary, encode_documents
@@ -163,6 +163,48 @@ def test_span_model_on_lines_it_was_not_trained_on():
     assert right > 0.7 * marked and right > 0.8 * found
 
 
+def test_spans_in_lines_written_by_hand():
+    # Made up: addresses of example domains, fictitious phone numbers and card numbers for tests.
+    model = trained_model()
+    lines = {
+        "Call me on 555 010 0199 after six.": ["555 010 0199"],
+        "Tel. 555-010-0199 ext 4, or text (555) 010-0142": ["(555) 010-0142", "555-010-0199"],
+        "write to jane.roe (at) example (dot) org please": ["jane.roe (at) example (dot) org"],
+        "Paid with Visa 4111.1111.1111.1111 on Monday": ["4111.1111.1111.1111"],
+        "4111111111111111 4111111111111111": ["4111111111111111"] * 2,
+        "Order 20231 shipped on 2024-05-17 with 3 items": [],
+        "The population grew from 123456 to 234567": [],
+        "ISBN 978-3-16-148410-0, version 10.4.22 build 7781": [],
+        "In 1998 there were 1200 2300 3400 4500 cases": [],
+    }
+    for line, expected in lines.items():
+        assert sorted(line[a:b] for _, a, b in all_spans(line, model)[1]) == expected
+
+
+@pytest.mark.parametrize(("high", "mark"), [(10**4, " "), (10**6, " "), (10**4, "\n"), (10**10, "\n"), (10**3, "-")])
+def test_tables_of_plain_numbers_stay_unmarked(high, mark):
+    draw = random.Random(high)
+    assert all_spans("values " + mark.join(str(draw.randrange(high)) for _ in range(4000)), trained_model()) == ([], [])
+
+
+def test_decoding_equals_the_best_of_all_readings():
+    model, draw = trained_model(), random.Random(4)
+
+    def best(steps, at):
+        """The highest score of all ways to read the tokens from ``at`` on."""
+        if at == len(steps):
+            return 0.0
+        return max([best(steps, at + 1), *(model.score(k, f) + best(steps, at + n) for n, _, _, f in steps[at] for k in KINDS)])
+
+    for _ in range(200):
+        text = "".join(draw.choice(["555", "0199", "4111", "1111", " ", "-", "+", "a", "@", ".com"]) for _ in range(11))
+        steps = list(lattice(text))
+        scores = {(k, s, e): model.score(k, f) for spans in steps for _, s, e, f in spans for k in KINDS}
+        found = model.decode(text)
+        assert all(a[2] <= b[1] for a, b in zip(found, found[1:]))
+        assert sum(scores[span] for span in found) == pytest.approx(best(steps, 0))
+
+
 def small_vocabulary():
     merges = ["th", "the", "he", SPACE + "t", SPACE + "the", "in", "ing", "er", "ere", SPACE * 2, "an", "and", "nd", "ab", "ba", "aba", "bab"]
     letters = [*"abdeghinrt", SPACE]
