@@ -82,6 +82,28 @@ def test_fingerprints(spark):
     assert r.ab > 0.98 and r.ac == 0 and abs(r["size"] / 1996 - 0.25) < 0.05
 
 
+def test_fingerprints_equal_those_of_all_hashes(spark):
+    """Also for texts with fewer hashes than a fingerprint keeps in any case."""
+    draw = random.Random(8)
+    words = [f"w{i}" for i in range(400)]
+    parts = [(0, 400), (10, 15), (100, 103), (200, 212), (195, 240), (50, 350), (0, 0)]
+    texts = [" ".join(words[a:b]) for a, b in parts] + [" ".join(draw.choices(words[:3], k=40))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id int, text string").select("id", fingerprint(F.col("text")).alias("kept"), fingerprint(F.col("text"), 0.9999999).alias("all"))
+    pairs = docs.crossJoin(docs.select(F.col("id").alias("id2"), F.col("kept").alias("kept2"), F.col("all").alias("all2")))
+    limit = -(2**62)
+
+    def chosen(hashes):
+        return [x for i, x in enumerate(sorted(hashes)) if x < limit or i < 8]
+
+    for r in pairs.select("*", merge(F.col("kept"), F.col("kept2")).alias("both"), containment(F.col("kept"), F.col("kept2")).alias("share")).collect():
+        assert r.kept == chosen(r.all)
+        assert r.both == chosen({*r.all, *r.all2})
+        if r.all and r.all2 and {*r.all} <= {*r.all2}:
+            assert r.share in (1, None)
+        if len(r.all) < 8 and len(r.all2) < 8 and r.all and r.all2:
+            assert r.share == len({*r.all} & {*r.all2}) / min(len(r.all), len(r.all2))
+
+
 def test_counts_in_a_bloom_filter():
     items, counts = mix(np.arange(20_000, dtype=np.uint64)), np.random.default_rng(1).geometric(0.2, 20_000)
     place = items >> np.uint64(62)
