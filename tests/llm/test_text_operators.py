@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starforge.llm import language_model
-from starforge.llm.chat import escape, format_conversations, read_replies, read_turns, reply_examples, unescape
+from starforge.llm.chat import escape, format_conversations, read_replies, read_turns, reply_examples, reply_targets, unescape
 from starforge.llm.count_filter import CountFilter, build_segment, count_at, levels
 from starforge.llm.language_model import fit_words, score_texts
 from starforge.llm.personal_data import all_spans, find_personal_data, pattern_spans, redact_personal_data
@@ -27,7 +27,7 @@ def test_conversations_read_back(spark):
     odd = ["<|user|>", "<\\|x", "a <|/|>\n b", "\\<\\\\|", "", None, "<|<|", "é 😀"]
     rows = [(c, t, ["user", "assistant", "tool|> x", None][(t + c) % 4], odd[(t * 3 + c) % 8]) for c in range(9) for t in range(c)] + [(3, 0, "user", "again"), (None, 1, "assistant", "x")]
     formatted = format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
-    replies = {r.conv_id: r.replies for r in read_replies(reply_examples(formatted)).collect()}
+    replies = {r.conv_id: r.replies for r in read_replies(reply_targets(formatted)).collect()}
     turns = {r.conv_id: [(t.role, t.text) for t in r.turns] for r in formatted.select("conv_id", read_turns(F.col("text")).alias("turns")).collect()}
     for conv in {r[0] for r in rows}:
         expected = [(r, x) for _, r, x in sorted((t, r or "", x or "") for c, t, r, x in rows if c == conv)]
@@ -36,6 +36,23 @@ def test_conversations_read_back(spark):
     assert reply_examples(formatted).where("substring(text, 1, loss_start) not like '%<|assistant|>'").isEmpty()
 
 
+def test_examples_of_a_long_conversation(spark):
+    """Positions go on over blocks of turns, and both forms of the examples say the same."""
+    # Made-up turns.
+    rows = [(1, t, "assistant" if t % 2 or t > 900 else "user", f"<| é{t}" * (t % 4)) for t in range(1000)] + [(2, 0, "user", "no reply")]
+    formatted = format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    whole = {r.conv_id: r.text for r in formatted.collect()}
+    targets = {r.example: r for r in reply_targets(formatted).collect()}
+    replies = [text for _, t, role, text in rows if role == "assistant"]
+    assert len(targets) == len(replies)
+    for r in reply_examples(formatted).collect():
+        target = targets[r.example]
+        assert target.target == r.text[r.loss_start :] and len(r.text) == r.loss_end
+        assert target.target == replies[r.example].replace("<|", "<\\|")
+        assert whole[1][: target.context_chars] + target.target == r.text
+    assert format_conversations(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).isEmpty()
+
+
 def test_escaping_is_reversible(spark):
     draw = random.Random(1)
     texts = ["".join(draw.choice("<|\\a/>") for _ in range(12)) for _ in range(500)]
