@@ -222,22 +222,39 @@ def mark(text: str) -> str:
     return SPACE + text.replace(" ", SPACE) if text else ""
 
 
+def product(a: dict[Cut, dict[Cut, float]], b: dict[Cut, dict[Cut, float]]) -> dict[Cut, dict[Cut, float]]:
+    """The max-plus product of two neighbouring parts' tables: the table of both parts as one."""
+    out = {}
+    for entry, middle in a.items():
+        row: dict[Cut, float] = {}
+        for cut, score in middle.items():
+            for leave, step in b.get(cut, {}).items():
+                row[leave] = max(row.get(leave, -np.inf), score + step)
+        if row:
+            out[entry] = row
+    return out
+
+
 def combine(tables: list[dict[Cut, dict[Cut, float]]]) -> list[tuple[Cut, Cut]]:
     """The cuts that the best path through all parts takes at each part's ends.
 
-    Max-plus products of the tables from the left give the best score of each
-    cut; the way back from the end then picks one cut per border.
+    Products of neighbours, then of neighbouring products, lead up to one table
+    of the whole text. On the way down each product gives the best cut between
+    its two halves.
     """
-    reached = [{CLEAN: 0.0}]
-    for table in tables:
-        ahead: dict[Cut, float] = {}
-        for entry, score in reached[-1].items():
-            for leave, step in table.get(entry, {}).items():
-                ahead[leave] = max(ahead.get(leave, -np.inf), score + step)
-        reached.append(ahead)
-    cut, out = CLEAN, []
-    for table, before in zip(tables[::-1], reached[-2::-1]):
-        entry = max((score + table[e][cut], e) for e, score in before.items() if cut in table.get(e, {}))[1]
-        out.append((entry, cut))
-        cut = entry
-    return out[::-1]
+    levels = [tables]
+    while len(levels[-1]) > 1:
+        pairs = (levels[-1][i : i + 2] for i in range(0, len(levels[-1]), 2))
+        levels.append([product(*pair) if len(pair) > 1 else pair[0] for pair in pairs])
+    cuts = [(CLEAN, CLEAN)] if tables else []
+    for level in levels[-2::-1]:
+        finer = []
+        for i, (entry, leave) in enumerate(cuts):
+            if 2 * i + 1 == len(level):
+                finer.append((entry, leave))
+                continue
+            a, b = level[2 * i : 2 * i + 2]
+            middle = max((score + b[cut][leave], cut) for cut, score in a[entry].items() if leave in b.get(cut, {}))[1]
+            finer += [(entry, middle), (middle, leave)]
+        cuts = finer
+    return cuts

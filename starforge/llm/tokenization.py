@@ -2,9 +2,9 @@
 
 A text over ``GIANT`` characters is cut into chunks. Each chunk, wherever it is
 processed, gives a small table of the best score from every piece that may lie
-across its start to every one across its end. The tables of a text are combined
-in order, which settles every border, and then each chunk is traced back on its
-own.
+across its start to every one across its end. Tables of neighbouring chunks are
+multiplied pairwise up to the whole text, which settles every border, and then
+each chunk is traced back on its own.
 """
 
 from __future__ import annotations
@@ -14,13 +14,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.llm.pieces import SPACE, Vocabulary, combine
 from starforge.llm.texts import slices
 
 GIANT = 60_000
+#: Chunks cut from the whole text in one go. Each cut counts characters from the start of what it is made from.
+_GROUP = 64
 
 
 def default_vocabulary() -> str:
@@ -50,9 +52,23 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, key: str = "doc_id
     large = rows.where(F.char_length("text") > giant).withColumn("blob", F.md5(F.col("text").cast("binary")))
     around, size = vocabulary.longest, giant // 2
     whole = F.concat(F.lit(SPACE), F.replace(F.col("text"), F.lit(" "), F.lit(SPACE)))
-    cut = large.select("blob", whole.alias("text"), F.explode(F.sequence(F.lit(0), F.floor(F.char_length("text") / size).cast("int"))).alias("part"))
-    from_ = F.greatest(F.col("part") * size - around, F.lit(0))
-    chunks = cut.select("blob", "part", F.substring(F.col("text"), from_ + 1, F.lit(size + 2 * around)).alias("text"), (F.char_length("text") <= (F.col("part") + 1) * size).alias("last"))
+    begin = lambda part: F.greatest(part * size - around, F.lit(0))
+
+    def cut(w: Column) -> Column:
+        """All chunks of a text, each with its surroundings."""
+
+        def group(first: Column) -> Column:
+            part = F.substring(w["text"], begin(first) + 1, F.lit(_GROUP * size + 3 * around))
+            numbers = F.sequence(first, F.least(first + _GROUP - 1, w["parts"]))
+            one = lambda p: lambda i: F.struct(i.alias("part"), F.substring(p, begin(i) - begin(first) + 1, F.lit(size + 2 * around)).alias("text"), (i == w["parts"]).alias("last"))
+            return F.get(F.transform(F.array(part), lambda p: F.transform(numbers, one(p))), F.lit(0))
+
+        return F.flatten(F.transform(F.sequence(F.lit(0), w["parts"], F.lit(_GROUP)), group))
+
+    # One-element arrays name a text, so that it is made once.
+    marked = F.array(F.struct(whole.alias("text"), F.floor(F.char_length("text") / size).cast("int").alias("parts")))
+    chunks = large.select("blob", F.inline(F.get(F.transform(marked, cut), F.lit(0))))
+    # This also deals the chunks of a text out to different tasks.
     chunks = chunks.dropDuplicates(["blob", "part"])
 
     def ends(chunk: dict) -> tuple[str, int, int]:

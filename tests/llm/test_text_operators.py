@@ -280,7 +280,7 @@ def test_path_search_equals_merging_and_chunks_agree():
 def test_encoding_equals_the_reference_library(spark):
     processor = pytest.importorskip("sentencepiece").SentencePieceProcessor(model_file=default_vocabulary())
     draw = random.Random(9)
-    texts = ["".join(draw.choice("etaoin shrdlu\n é😀") for _ in range(n)) for n in (1, 50, 900, 4000)] + ["ab" * 2000, " " * 1500, "", None, "a b"]
+    texts = ["".join(draw.choice("etaoin shrdlu\n é😀") for _ in range(n)) for n in (1, 50, 900, 4000)] + ["ab" * 2000, " " * 1500, "", None, "a b", "so é the\n" * 8000]
     docs = spark.createDataFrame([(i // 2, t) for i, t in enumerate(texts)], "doc_id long, text string")
     encoded = encode_documents(docs, Vocabulary.load(default_vocabulary()), giant=1000)
     assert sorted((r.doc_id, r.ids) for r in encoded.collect()) == sorted((i // 2, processor.encode(t or "")) for i, t in enumerate(texts))
