@@ -20,7 +20,7 @@ SPACE = "▁"
 #: A place where a path is cut: how far the piece across it reaches back and ahead. Between words there is none.
 Cut = tuple[int, int]
 CLEAN: Cut = (0, 0)
-_CACHED = 300_000
+_CACHED = 150_000
 
 
 class Vocabulary:
