@@ -75,3 +75,15 @@ def test_declaring_over_a_managed_table_keeps_its_files(spark, scratch_dir):
     with pytest.raises(ValueError, match="managed"):
         register_table(spark, "owned_table", path)
     assert spark.table("owned_table").count() == 4
+
+
+def test_each_replaced_part_is_one_file(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    rows = spark.range(0, 900, numPartitions=6).select("id", (F.col("id") % 3).cast("int").alias("part"))
+    assert sorted(store.replace_parts(rows, "part", "t/part=")) == [0, 1, 2]
+    assert store.replace_parts(rows.where("part = 1 and id < 10"), "part", "t/part=") == [1]
+    assert store.replace_parts(rows.limit(0), "part", "t/part=") == []
+    assert [store.read(f"t/part={p}").count() for p in range(3)] == [300, 3, 300]
+    for p in range(3):
+        (path,) = store.paths(f"t/part={p}")
+        assert len([f for f in os.listdir(path) if f.endswith(".parquet")]) == 1
